@@ -17,4 +17,13 @@ DataFrame-in, DataFrame-out function; the modules are:
   search log.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions run inside Spark tasks (the XML and token helpers, stateful stream
+# functions) are shipped to Python workers by value, so executors need no
+# installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -15,16 +15,11 @@ loop. Grouping by (document, term) is Arrow's hash aggregation.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Ship this module to Python workers by value, so tasks need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POSTINGS_SCHEMA = (
     "term string, doc_id bigint, term_count bigint, tf double, offsets array<int>"

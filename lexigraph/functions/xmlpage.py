@@ -10,17 +10,12 @@ one pass. It runs as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import sys
 from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import cloudpickle
-
-# Ship this module to Python workers by value, so tasks need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_FIELDS = T.StructType(
     [

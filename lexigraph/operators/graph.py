@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.functions.text import LINK_TARGET, SEPARATORS_ONLY, WIKI_LINK, upper_first
@@ -160,6 +160,14 @@ def _read_trace(spark: SparkSession, state_dir: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
+def _write_trace(spark: SparkSession, state_dir: str, entry: dict) -> None:
+    """Record a finished round; written only after the round's rank table is committed."""
+    fs, hpath = _fs(spark, f"{state_dir}/trace/round-{entry['round']:04d}.json")
+    out = fs.create(hpath, True)
+    out.write(bytearray(json.dumps(entry).encode("utf-8")))
+    out.close()
+
+
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
@@ -178,6 +186,10 @@ def pagerank(
     the stopping round. With an existing ``state_dir`` the run resumes after its
     last finished round and gives the same result. ``stop_after`` ends the run
     early after that many rounds of this call (for interrupted runs).
+
+    Each round is one Spark job: the new ranks are written to the state folder
+    while ``observe`` collects the round's L1 change, next dangling mass and
+    rank total from the same pass.
     """
     spark = edges.sparkSession
     state = state_dir or work_dir(spark, "pagerank")
@@ -190,11 +202,11 @@ def pagerank(
         edges.join(node_ranks.select(F.col("node").alias("src"), "out_degree"), "src")
         .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
         .repartition(n_parts, "src")
+        .sortWithinPartitions("src")
         .checkpoint(eager=True)
     )
 
-    trace = _read_trace(spark, state)
-    trace = [t for t in trace if t["n_docs"] == n_docs]
+    trace = [t for t in _read_trace(spark, state) if t["n_docs"] == n_docs]
     if trace:
         done = trace[-1]
         current = spark.read.parquet(f"{state}/round-{done['round']:04d}")
@@ -225,23 +237,26 @@ def pagerank(
             (F.lit(damping) * F.coalesce("received", F.lit(0.0)) + spread).alias("rank"),
             F.col("rank").alias("previous"),
         )
+        observed = Observation(f"pagerank-round-{round_no}")
+        new = new.observe(
+            observed,
+            F.coalesce(F.sum(F.abs(F.col("rank") - F.col("previous"))), F.lit(0.0)).alias("l1"),
+            F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("next_dangling"),
+            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("rank_sum"),
+        )
         path = f"{state}/round-{round_no:04d}"
-        new.write.mode("overwrite").parquet(path)
+        new.select("node", "out_degree", "rank").write.mode("overwrite").parquet(path)
+        stats = observed.get
         current = spark.read.parquet(path)
-        stats = current.agg(
-            F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("l1"),
-            F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("next_dangling"),
-            F.sum("rank").alias("rank_sum"),
-        ).first()
         entry = {
             "round": round_no,
             "dangling_mass": float(dangling),
-            "l1_delta": float(stats["l1"] or 0.0),
-            "rank_sum": float(stats["rank_sum"] or 0.0),
+            "l1_delta": float(stats["l1"]),
+            "rank_sum": float(stats["rank_sum"]),
             "next_dangling": float(stats["next_dangling"]),
             "n_docs": n_docs,
         }
-        spark.createDataFrame([json.dumps(entry)], "string").write.mode("append").text(f"{state}/trace")
+        _write_trace(spark, state, entry)
         trace.append(entry)
         written_here.append(path)
         for old in written_here[:-2]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import corpus, graph, index, logs
+from lexigraph.operators import corpus, edits, graph, index, learning, logs, sketches
 from lexigraph.operators.search import SignatureSearch, query_term_hits, query_terms
 from lexigraph.functions.text import collapse_whitespace
 from lexigraph.plans.catalog import (
@@ -24,10 +24,17 @@ from lexigraph.plans.catalog import (
     stage,
 )
 from lexigraph.session import work_dir
-from lexigraph.sources.tables import read_documents, read_page_dump, read_search_log
+from lexigraph.sources import legacy
+from lexigraph.sources.tables import (
+    read_documents,
+    read_legacy_exports,
+    read_page_dump,
+    read_page_edits,
+    read_search_log,
+)
 
 _BUILDS: dict[tuple[str, str], Build] = {}
-_PARSED: dict[tuple[str, str], DataFrame] = {}
+_PARSED: dict[tuple, DataFrame] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
@@ -57,14 +64,15 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return dump_build(spark, folder).pages
 
 
-def _log(spark: SparkSession, folder: str) -> DataFrame:
+def search_log_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's search log with one row per query_id."""
     return logs.dedup_search_log(read_search_log(spark, folder))
 
 
 def _searcher(spark: SparkSession, folder: str) -> SignatureSearch:
     b = dump_build(spark, folder)
     return SignatureSearch(
-        _log(spark, folder).select("query_id", "query"), b.postings, b.terms,
+        search_log_of(spark, folder).select("query_id", "query"), b.postings, b.terms,
         doc_ranks=b.doc_ranks, titles=b.titles, docs=b.docs,
     )
 
@@ -209,12 +217,12 @@ def publish_search_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_terms_of_log(spark: SparkSession, folder: str) -> DataFrame:
-    return query_terms(_log(spark, folder))
+    return query_terms(search_log_of(spark, folder))
 
 
 def query_term_hits_of_log(spark: SparkSession, folder: str) -> DataFrame:
     b = dump_build(spark, folder)
-    return query_term_hits(query_terms(_log(spark, folder)), b.postings, b.terms)
+    return query_term_hits(query_terms(search_log_of(spark, folder)), b.postings, b.terms)
 
 
 def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +266,7 @@ def search_queries(spark: SparkSession, folder: str) -> DataFrame:
     publish_catalog(dump_build(spark, folder).catalog, root)
     cat = load_catalog(spark, root)
     s = SignatureSearch(
-        _log(spark, folder).select("query_id", "query"), cat.postings, cat.terms,
+        search_log_of(spark, folder).select("query_id", "query"), cat.postings, cat.terms,
         doc_ranks=cat.doc_ranks, titles=cat.titles, docs=cat.docs,
     )
     return s.search()
@@ -266,3 +274,201 @@ def search_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_status(spark: SparkSession, folder: str) -> DataFrame:
     return _searcher(spark, folder).query_status()
+
+
+# -- search-log analytics ----------------------------------------------------
+
+
+def dedup_search_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated log and return it as written."""
+    return stage(search_log_of(spark, folder), work_dir(spark, "search-log-dedup"))
+
+
+def popular_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.popular_queries(search_log_of(spark, folder))
+
+
+def session_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.session_activity(search_log_of(spark, folder))
+
+
+def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.zero_result_queries(search_log_of(spark, folder), _searcher(spark, folder).query_status())
+
+
+def unknown_query_terms(spark: SparkSession, folder: str) -> DataFrame:
+    log = search_log_of(spark, folder)
+    return logs.unknown_query_terms(query_terms(log), dump_build(spark, folder).terms, log)
+
+
+def click_rank_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.click_rank_evaluation(search_log_of(spark, folder), _searcher(spark, folder).search())
+
+
+def search_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    log = search_log_of(spark, folder)
+    s = _searcher(spark, folder)
+    return logs.search_quality_daily(log, s.query_status(), logs.click_rank_evaluation(log, s.search()))
+
+
+# -- edit feed ---------------------------------------------------------------
+
+
+def _parsed_edits(spark: SparkSession, folder: str) -> DataFrame:
+    key = (*_key(spark, folder), "edits")
+    if key not in _PARSED:
+        parsed = edits.parse_edits(read_page_edits(spark, folder))
+        _PARSED[key] = stage(parsed.drop("xml"), work_dir(spark, "parsed-edits"))
+    return _PARSED[key]
+
+
+def _edited_pages(spark: SparkSession, folder: str) -> DataFrame:
+    key = (*_key(spark, folder), "edited-pages")
+    if key not in _PARSED:
+        merged = edits.apply_page_edits(parsed_dump(spark, folder), _parsed_edits(spark, folder))
+        _PARSED[key] = stage(merged, work_dir(spark, "edited-pages"))
+    return _PARSED[key]
+
+
+def apply_page_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return _edited_pages(spark, folder).select(*edits.PAGE_COLUMNS)
+
+
+def frequently_edited_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return edits.frequently_edited_pages(_parsed_edits(spark, folder))
+
+
+def reindex_after_edits(spark: SparkSession, folder: str) -> DataFrame:
+    docs = edits.edited_documents(_edited_pages(spark, folder))
+    flat = index.postings(docs)
+    nested = index.inverted_index(flat, index.term_stats(flat, corpus.n_docs_of(docs)))
+    return stage(nested, work_dir(spark, "edited-index"))
+
+
+def rank_pages_after_edits(spark: SparkSession, folder: str) -> DataFrame:
+    docs = edits.edited_documents(_edited_pages(spark, folder))
+    b = build_from_pages(docs, work_dir(spark, "edited-rank"))
+    root = work_dir(spark, "edited-rank-table")
+    ranks = b.pagerank.ranks.select(F.col("node").alias("title"), "rank")
+    ranks.orderBy(F.desc("rank"), F.asc("title")).write.mode("overwrite").parquet(root)
+    return spark.read.parquet(root)
+
+
+# -- legacy exports ----------------------------------------------------------
+
+
+def _legacy(spark: SparkSession, folder: str) -> DataFrame:
+    return read_legacy_exports(spark, folder)
+
+
+def import_legacy_documents(spark: SparkSession, folder: str) -> DataFrame:
+    accepted, _rejected = legacy.import_documents(_legacy(spark, folder))
+    return accepted
+
+
+def import_legacy_titles(spark: SparkSession, folder: str) -> DataFrame:
+    accepted, _rejected = legacy.import_titles(_legacy(spark, folder))
+    return accepted
+
+
+def import_legacy_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    accepted, _rejected = legacy.import_ranks(_legacy(spark, folder))
+    return accepted
+
+
+def import_legacy_index(spark: SparkSession, folder: str) -> DataFrame:
+    accepted, _rejected = legacy.import_index(_legacy(spark, folder))
+    return accepted
+
+
+def legacy_export_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return legacy.export_audit(_legacy(spark, folder))
+
+
+def export_document_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the document store as id-TAB-text files and return the written lines."""
+    out = work_dir(spark, "export-raw")
+    legacy.write_lines(legacy.document_lines(dump_build(spark, folder).docs), out)
+    return spark.read.text(out).select(
+        F.substring_index("value", "\t", 1).cast("bigint").alias("doc_id"), F.col("value").alias("line")
+    )
+
+
+def export_title_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both title layouts (and the refused titles) and return the written rows."""
+    out = work_dir(spark, "export-titles")
+    lines, refused = legacy.title_lines(dump_build(spark, folder).titles)
+    written = stage(lines, f"{out}/rows")
+    legacy.write_lines(written, f"{out}/map", "map_line")
+    legacy.write_lines(written, f"{out}/id-title-map", "id_title_line")
+    refused.write.mode("overwrite").parquet(f"{out}/refused")
+    return written
+
+
+def export_rank_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rank table as id-TAB-score files and return the written lines."""
+    out = work_dir(spark, "export-rank")
+    legacy.write_lines(legacy.rank_lines(dump_build(spark, folder).doc_ranks), out)
+    return spark.read.text(out).select(
+        F.substring_index("value", "\t", 1).cast("bigint").alias("doc_id"), F.col("value").alias("line")
+    )
+
+
+def export_index_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the inverted index as term-TAB-idf-TAB-postings files and return the written lines."""
+    out = work_dir(spark, "export-index")
+    legacy.write_lines(legacy.index_lines(index_documents(spark, folder)), out)
+    return spark.read.text(out).select(
+        F.substring_index("value", "\t", 1).alias("term"), F.col("value").alias("line")
+    )
+
+
+# -- estimates ---------------------------------------------------------------
+
+
+def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.vocabulary_size(dump_build(spark, folder).postings)
+
+
+def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.top_terms(dump_build(spark, folder).postings)
+
+
+def approx_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.daily_sessions(read_search_log(spark, folder))
+
+
+def approx_delivery_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.delivery_delay_quantiles(search_log_of(spark, folder))
+
+
+def approx_popular_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_queries(search_log_of(spark, folder))
+
+
+def approx_term_df_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    b = dump_build(spark, folder)
+    return sketches.term_df_sketch(b.postings, b.n_docs)
+
+
+# -- learning from clicks ----------------------------------------------------
+
+
+def _click_examples(spark: SparkSession, folder: str) -> DataFrame:
+    b = dump_build(spark, folder)
+    log = search_log_of(spark, folder)
+    searcher = SignatureSearch(
+        log.select("query_id", "query"), b.postings, b.terms, doc_ranks=b.doc_ranks, titles=b.titles, docs=b.docs
+    )
+    return stage(learning.click_examples(searcher, log, b.titles), work_dir(spark, "click-examples"))
+
+
+def learn_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned text/rank weights from the folder's clicks, with held-out MRR of fixed and learned blends."""
+    return learning.learn_blend_weights(_click_examples(spark, folder))
+
+
+def learn_click_ranker(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of every clicked query reordered by a click model trained on the training queries."""
+    examples = _click_examples(spark, folder)
+    return learning.rerank(learning.fit_click_ranker(examples), examples)
