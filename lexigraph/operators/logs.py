@@ -15,6 +15,40 @@ from pyspark.sql.window import Window
 
 from lexigraph.functions.text import normalized_query, utc_day
 
+# Reference SQL (DuckDB dialect) over a view ``search_log``; tests compare the operators with it.
+_NORMALIZED_SQL = (
+    "array_to_string(list_filter(regexp_split_to_array(lower(coalesce(query, '')), '[ \\t\\n\\v\\f\\r]+'), "
+    "lambda x: x <> ''), ' ')"
+)
+_UTC_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(epoch_us(issued_at) / 86400000000) AS INTEGER))"
+
+DEDUPLICATED_LOG_SQL = """
+SELECT query_id, session_id, issued_at, received_at, client, query, clicked_title
+FROM search_log
+QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY received_at) = 1
+"""
+
+DAILY_TOP_QUERIES_SQL = f"""
+WITH logged AS ({DEDUPLICATED_LOG_SQL}),
+counted AS (
+  SELECT {_UTC_DAY_SQL} AS day, {_NORMALIZED_SQL} AS normalized_query, count(*) AS n_requests
+  FROM logged GROUP BY ALL
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n_requests DESC, normalized_query) AS INTEGER) AS rank_no,
+       normalized_query, n_requests
+FROM counted WHERE normalized_query <> ''
+QUALIFY rank_no <= 20
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH logged AS ({DEDUPLICATED_LOG_SQL})
+SELECT session_id, count(*) AS n_queries,
+       count(DISTINCT CASE WHEN {_NORMALIZED_SQL} <> '' THEN {_NORMALIZED_SQL} END) AS n_distinct_queries,
+       min(issued_at) AS first_issued, max(issued_at) AS last_issued,
+       count(*) / (SELECT count(*) FROM logged) AS share
+FROM logged GROUP BY session_id
+"""
+
 LOG_COLUMNS = ("query_id", "session_id", "issued_at", "received_at", "client", "query", "clicked_title")
 
 

@@ -69,7 +69,7 @@ def search_log_of(spark: SparkSession, folder: str) -> DataFrame:
     return logs.dedup_search_log(read_search_log(spark, folder))
 
 
-def _searcher(spark: SparkSession, folder: str) -> SignatureSearch:
+def searcher(spark: SparkSession, folder: str) -> SignatureSearch:
     b = dump_build(spark, folder)
     return SignatureSearch(
         search_log_of(spark, folder).select("query_id", "query"), b.postings, b.terms,
@@ -226,37 +226,37 @@ def query_term_hits_of_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
-    s = _searcher(spark, folder)
+    s = searcher(spark, folder)
     return s.for_queries(s.cosines.select("sig", "doc_id"))
 
 
 def query_doc_weights(spark: SparkSession, folder: str) -> DataFrame:
-    s = _searcher(spark, folder)
+    s = searcher(spark, folder)
     return s.for_queries(s.weights)
 
 
 def cosine_scores(spark: SparkSession, folder: str) -> DataFrame:
-    s = _searcher(spark, folder)
+    s = searcher(spark, folder)
     return s.for_queries(s.cosines)
 
 
 def scored_matches(spark: SparkSession, folder: str) -> DataFrame:
-    s = _searcher(spark, folder)
+    s = searcher(spark, folder)
     return s.for_queries(s.scored)
 
 
 def top_hits(spark: SparkSession, folder: str) -> DataFrame:
-    s = _searcher(spark, folder)
+    s = searcher(spark, folder)
     return s.for_queries(s.top)
 
 
 def snippet_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    s = _searcher(spark, folder)
+    s = searcher(spark, folder)
     return s.for_queries(s.snippet_offsets)
 
 
 def snippets(spark: SparkSession, folder: str) -> DataFrame:
-    s = _searcher(spark, folder)
+    s = searcher(spark, folder)
     return s.for_queries(s.snippets)
 
 
@@ -273,7 +273,7 @@ def search_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _searcher(spark, folder).query_status()
+    return searcher(spark, folder).query_status()
 
 
 # -- search-log analytics ----------------------------------------------------
@@ -293,7 +293,7 @@ def session_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
-    return logs.zero_result_queries(search_log_of(spark, folder), _searcher(spark, folder).query_status())
+    return logs.zero_result_queries(search_log_of(spark, folder), searcher(spark, folder).query_status())
 
 
 def unknown_query_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,12 +302,12 @@ def unknown_query_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_rank_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    return logs.click_rank_evaluation(search_log_of(spark, folder), _searcher(spark, folder).search())
+    return logs.click_rank_evaluation(search_log_of(spark, folder), searcher(spark, folder).search())
 
 
 def search_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     log = search_log_of(spark, folder)
-    s = _searcher(spark, folder)
+    s = searcher(spark, folder)
     return logs.search_quality_daily(log, s.query_status(), logs.click_rank_evaluation(log, s.search()))
 
 
