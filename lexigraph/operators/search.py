@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexigraph.functions.text import query_pieces, query_signature
+from lexigraph.session import checkpoint_root
 
 W_TEXT = 0.7
 W_RANK = 0.3
@@ -64,8 +65,8 @@ class SignatureSearch:
     """All stages of search for one table of queries against one catalog.
 
     ``queries`` has an id column and a query text column. Stages are lazy
-    DataFrames keyed by signature ``sig``; ``for_queries`` maps any of them back
-    to query ids.
+    DataFrames keyed by a signature id ``sig_id``; ``for_queries`` maps any of
+    them back to query ids.
     """
 
     def __init__(
@@ -108,60 +109,95 @@ class SignatureSearch:
 
     @cached_property
     def plan(self) -> DataFrame:
-        """(sig, n_terms, n_unknown, pivot, qterms): what each signature must look up.
+        """(sig, n_terms, n_unknown, pivot, qterms, sig_id): what each signature must look up.
 
         ``pivot`` is the rarest term; ``qterms`` holds (term, qtf, idf) for every
-        distinct term, bounded by the query's length.
+        distinct term, bounded by the query's length. ``sig_id`` is a compact
+        key for the row-heavy stages that follow. The table has one row per
+        distinct signature and every later stage reads it, so it is checkpointed
+        once instead of being recomputed by each branch of the plan.
         """
         stats = self.signature_terms.join(self.terms.select("term", "df", "idf"), "term", "left")
-        return stats.groupBy("sig").agg(
+        planned = stats.groupBy("sig").agg(
             F.count(F.lit(1)).alias("n_terms"),
             F.sum(F.when(F.col("df").isNull(), 1).otherwise(0)).alias("n_unknown"),
             F.min(F.struct("df", "term"))["term"].alias("pivot"),
             F.collect_list(F.struct("term", "qtf", "idf")).alias("qterms"),
+        ).withColumn("sig_id", F.monotonically_increasing_id())
+        checkpoint_root(planned.sparkSession)
+        return planned.checkpoint(eager=True)
+
+    def _candidates(self, multi: bool) -> DataFrame:
+        """Documents holding the rarest term of each known one-term (or multi-term) signature."""
+        known = self.plan.filter((F.col("n_unknown") == 0) & ((F.col("n_terms") > 1) == F.lit(multi)))
+        pivots = known.select(
+            "sig_id", "n_terms", "qterms", F.col("pivot").alias("term"),
+            F.filter("qterms", lambda q: q["term"] == F.col("pivot"))[0].alias("p"),
+        )
+        found = pivots.join(self.postings.select("term", "doc_id", "tf"), "term")
+        return found.select(
+            "sig_id", "doc_id", "n_terms", "qterms", "term",
+            (F.col("p.qtf") * F.col("p.idf")).alias("q_weight"),
+            (F.col("tf") * F.col("p.idf")).alias("d_weight"),
         )
 
     @cached_property
     def probes(self) -> DataFrame:
-        """(sig, doc_id, n_terms, term, q_weight, d_weight) for candidate documents holding the term."""
-        known = self.plan.filter(F.col("n_unknown") == 0)
-        candidates = known.select("sig", "n_terms", "qterms", F.col("pivot").alias("term")).join(
-            self.postings.select("term", "doc_id"), "term"
-        )
-        wanted = candidates.select("sig", "doc_id", "n_terms", F.explode("qterms").alias("q")).select(
-            "sig", "doc_id", "n_terms", F.col("q.term").alias("term"), F.col("q.qtf").alias("qtf"),
-            F.col("q.idf").alias("idf"),
+        """(sig_id, doc_id, n_terms, term, q_weight, d_weight) for candidate documents holding the term.
+
+        Multi-term signatures only. The rarest term's rows come with the
+        candidates; the other terms are looked up on the exact key (term,
+        doc_id), which is unique in the postings.
+        """
+        cand = self._candidates(multi=True)
+        others = (
+            cand.select("sig_id", "doc_id", "n_terms", F.col("term").alias("pivot"), F.explode("qterms").alias("q"))
+            .filter(F.col("q.term") != F.col("pivot"))
+            .select(
+                "sig_id", "doc_id", "n_terms", F.col("q.term").alias("term"),
+                F.col("q.qtf").alias("qtf"), F.col("q.idf").alias("idf"),
+            )
         )
-        found = wanted.join(self.postings.select("term", "doc_id", "tf"), ["term", "doc_id"])
-        return found.select(
-            "sig", "doc_id", "n_terms", "term",
+        found = others.join(self.postings.select("term", "doc_id", "tf"), ["term", "doc_id"]).select(
+            "sig_id", "doc_id", "n_terms", "term",
             (F.col("qtf") * F.col("idf")).alias("q_weight"),
             (F.col("tf") * F.col("idf")).alias("d_weight"),
         )
+        return cand.select("sig_id", "doc_id", "n_terms", "term", "q_weight", "d_weight").unionByName(found)
 
     @cached_property
     def cosines(self) -> DataFrame:
-        """(sig, doc_id, cosine) for documents holding every distinct term."""
-        sums = self.probes.groupBy("sig", "doc_id", "n_terms").agg(
+        """(sig_id, doc_id, cosine) for documents holding every distinct term.
+
+        One-term signatures need no lookups and no aggregation: every candidate
+        matches, with cosine 1 (or 0 when the term's idf is 0).
+        """
+        single = self._candidates(multi=False).select(
+            "sig_id", "doc_id",
+            (F.col("q_weight") * F.col("d_weight")).alias("dot"),
+            (F.col("q_weight") * F.col("q_weight")).alias("q2"),
+            (F.col("d_weight") * F.col("d_weight")).alias("d2"),
+        )
+        sums = self.probes.groupBy("sig_id", "doc_id", "n_terms").agg(
             F.count(F.lit(1)).alias("n_found"),
             F.sum(F.col("q_weight") * F.col("d_weight")).alias("dot"),
             F.sum(F.col("q_weight") * F.col("q_weight")).alias("q2"),
             F.sum(F.col("d_weight") * F.col("d_weight")).alias("d2"),
-        )
-        return sums.filter(F.col("n_found") == F.col("n_terms")).select(
-            "sig", "doc_id", cosine_of().alias("cosine")
-        )
+        ).filter(F.col("n_found") == F.col("n_terms")).select("sig_id", "doc_id", "dot", "q2", "d2")
+        return single.unionByName(sums).select("sig_id", "doc_id", cosine_of().alias("cosine"))
 
     @cached_property
     def weights(self) -> DataFrame:
-        """(sig, doc_id, term, q_weight, d_weight) for matching documents only."""
-        return self.probes.join(self.cosines.select("sig", "doc_id"), ["sig", "doc_id"], "left_semi").select(
-            "sig", "doc_id", "term", "q_weight", "d_weight"
+        """(sig_id, doc_id, term, q_weight, d_weight) for matching documents only."""
+        single = self._candidates(multi=False).select("sig_id", "doc_id", "term", "q_weight", "d_weight")
+        multi = self.probes.join(self.cosines.select("sig_id", "doc_id"), ["sig_id", "doc_id"], "left_semi").select(
+            "sig_id", "doc_id", "term", "q_weight", "d_weight"
         )
+        return single.unionByName(multi)
 
     @cached_property
     def scored(self) -> DataFrame:
-        """(sig, doc_id, cosine, rank, score); a document without a rank row has rank 0."""
+        """(sig_id, doc_id, cosine, rank, score); a document without a rank row has rank 0."""
         ranked = self.cosines
         if self.doc_ranks is not None:
             ranked = ranked.join(self.doc_ranks.select("doc_id", "rank"), "doc_id", "left")
@@ -169,41 +205,42 @@ class SignatureSearch:
             ranked = ranked.withColumn("rank", F.lit(None).cast("double"))
         rank = F.coalesce(F.col("rank"), F.lit(0.0))
         return ranked.select(
-            "sig", "doc_id", "cosine", rank.alias("rank"),
+            "sig_id", "doc_id", "cosine", rank.alias("rank"),
             (F.lit(self.w_text) * F.col("cosine") + F.lit(self.w_rank) * rank).alias("score"),
         )
 
     @cached_property
     def top(self) -> DataFrame:
-        """(sig, position, doc_id, score): the best ``k`` per signature, by rounded score then doc_id."""
-        order = Window.partitionBy("sig").orderBy(F.desc(F.round("score", 9)), F.asc("doc_id"))
-        return (
+        """(sig_id, position, doc_id, score): the best ``k`` per signature, by rounded score then doc_id."""
+        order = Window.partitionBy("sig_id").orderBy(F.desc(F.round("score", 9)), F.asc("doc_id"))
+        top = (
             self.scored.withColumn("position", F.row_number().over(order))
             .filter(F.col("position") <= self.k)
-            .select("sig", F.col("position").cast("int").alias("position"), "doc_id", "score")
+            .select("sig_id", F.col("position").cast("int").alias("position"), "doc_id", "score")
         )
+        return top.checkpoint(eager=True)
 
     @cached_property
     def snippet_offsets(self) -> DataFrame:
-        """(sig, doc_id, snippet_no, term, offset): the first occurrences by idf desc, term, offset."""
+        """(sig_id, doc_id, snippet_no, term, offset): the first occurrences by idf desc, term, offset."""
         wanted = (
-            self.top.select("sig", "doc_id")
-            .join(self.plan.select("sig", "qterms"), "sig")
-            .select("sig", "doc_id", F.explode("qterms").alias("q"))
-            .select("sig", "doc_id", F.col("q.term").alias("term"), F.col("q.idf").alias("idf"))
+            self.top.select("sig_id", "doc_id")
+            .join(self.plan.select("sig_id", "qterms"), "sig_id")
+            .select("sig_id", "doc_id", F.explode("qterms").alias("q"))
+            .select("sig_id", "doc_id", F.col("q.term").alias("term"), F.col("q.idf").alias("idf"))
         )
         n = self.n_snippets
         occurrences = wanted.join(self.postings.select("term", "doc_id", "offsets"), ["term", "doc_id"]).select(
-            "sig", "doc_id",
+            "sig_id", "doc_id",
             F.struct((-F.col("idf")).alias("neg_idf"), "term", F.slice("offsets", 1, n).alias("offsets")).alias("o"),
         )
-        grouped = occurrences.groupBy("sig", "doc_id").agg(F.sort_array(F.collect_list("o")).alias("os"))
+        grouped = occurrences.groupBy("sig_id", "doc_id").agg(F.sort_array(F.collect_list("o")).alias("os"))
         first = F.slice(
             F.flatten(F.transform("os", lambda o: F.transform(o["offsets"], lambda x: F.struct(o["term"].alias("term"), x.alias("offset"))))),
             1, n,
         )
-        return grouped.select("sig", "doc_id", F.posexplode(first).alias("pos", "occ")).select(
-            "sig", "doc_id", (F.col("pos") + 1).cast("int").alias("snippet_no"),
+        return grouped.select("sig_id", "doc_id", F.posexplode(first).alias("pos", "occ")).select(
+            "sig_id", "doc_id", (F.col("pos") + 1).cast("int").alias("snippet_no"),
             F.col("occ.term").alias("term"), F.col("occ.offset").alias("offset"),
         )
 
@@ -214,33 +251,33 @@ class SignatureSearch:
 
     @cached_property
     def snippets(self) -> DataFrame:
-        """(sig, doc_id, snippet_no, snippet): text around each chosen occurrence."""
+        """(sig_id, doc_id, snippet_no, snippet): text around each chosen occurrence."""
         texts = self.docs.select("doc_id", "text")
         return self.snippet_offsets.join(texts, "doc_id", "left").select(
-            "sig", "doc_id", "snippet_no", self._cut().alias("snippet")
+            "sig_id", "doc_id", "snippet_no", self._cut().alias("snippet")
         )
 
     @cached_property
     def results(self) -> DataFrame:
-        """(sig, position, doc_id, title, score, snippets) with snippets in snippet order."""
-        gathered = self.snippets.groupBy("sig", "doc_id").agg(
+        """(sig_id, position, doc_id, title, score, snippets) with snippets in snippet order."""
+        gathered = self.snippets.groupBy("sig_id", "doc_id").agg(
             F.sort_array(F.collect_list(F.struct("snippet_no", "snippet"))).alias("s")
         )
-        hits = self.top.join(gathered, ["sig", "doc_id"], "left")
+        hits = self.top.join(gathered, ["sig_id", "doc_id"], "left")
         if self.titles is not None:
             hits = hits.join(self.titles.select("doc_id", "title"), "doc_id", "left")
         else:
             hits = hits.withColumn("title", F.lit(None).cast("string"))
         return hits.select(
-            "sig", "position", "doc_id", "title", "score",
+            "sig_id", "position", "doc_id", "title", "score",
             F.coalesce(F.transform("s", lambda x: x["snippet"]), F.array().cast("array<string>")).alias("snippets"),
         )
 
     @cached_property
     def status(self) -> DataFrame:
         """(sig, status, n_matches) for every non-empty signature."""
-        counts = self.cosines.groupBy("sig").agg(F.count(F.lit(1)).alias("n"))
-        summary = self.plan.select("sig", "n_unknown").join(counts, "sig", "left")
+        counts = self.cosines.groupBy("sig_id").agg(F.count(F.lit(1)).alias("n"))
+        summary = self.plan.select("sig", "sig_id", "n_unknown").join(counts, "sig_id", "left")
         return summary.select(
             "sig",
             F.when(F.col("n_unknown") > 0, "unknown_term")
@@ -252,9 +289,10 @@ class SignatureSearch:
     # -- per query -----------------------------------------------------------
 
     def for_queries(self, frame: DataFrame) -> DataFrame:
-        """Replace ``sig`` by the ids of every query with that signature."""
-        cols = [c for c in frame.columns if c != "sig"]
-        return self.keyed.filter(F.col("sig") != "").join(frame, "sig").select(self.id_col, *cols)
+        """Replace ``sig_id`` by the ids of every query with that signature."""
+        cols = [c for c in frame.columns if c != "sig_id"]
+        ids = self.keyed.filter(F.col("sig") != "").join(self.plan.select("sig", "sig_id"), "sig")
+        return ids.join(frame, "sig_id").select(self.id_col, *cols)
 
     def query_status(self) -> DataFrame:
         """(query_id, status, n_matches); queries without terms are ``empty_query``."""

@@ -65,8 +65,11 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_log_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's search log with one row per query_id."""
-    return logs.dedup_search_log(read_search_log(spark, folder))
+    """The folder's search log with one row per query_id, staged once per session and folder."""
+    key = (*_key(spark, folder), "search-log")
+    if key not in _PARSED:
+        _PARSED[key] = stage(logs.dedup_search_log(read_search_log(spark, folder)), work_dir(spark, "search-log"))
+    return _PARSED[key]
 
 
 def searcher(spark: SparkSession, folder: str) -> SignatureSearch:
@@ -281,7 +284,7 @@ def query_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_search_log(spark: SparkSession, folder: str) -> DataFrame:
     """Write the deduplicated log and return it as written."""
-    return stage(search_log_of(spark, folder), work_dir(spark, "search-log-dedup"))
+    return search_log_of(spark, folder)
 
 
 def popular_queries(spark: SparkSession, folder: str) -> DataFrame:
