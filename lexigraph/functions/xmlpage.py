@@ -115,12 +115,16 @@ def parse_page(line: str | None) -> tuple:
     )
 
 
-@F.pandas_udf(PAGE_FIELDS)
 def _parse_lines(lines: pd.Series) -> pd.DataFrame:
     rows = [parse_page(line) for line in lines]
     return pd.DataFrame(rows, columns=PAGE_FIELDS.fieldNames())
 
 
+# Marked non-deterministic only so that the optimizer never copies the call into
+# a pushed-down filter: each line is parsed exactly once.
+_parse_udf = F.pandas_udf(_parse_lines, PAGE_FIELDS).asNondeterministic()
+
+
 def parse_xml_page(col: Column) -> Column:
     """Struct column with the parsed fields of one dump line (see ``parse_page``)."""
-    return _parse_lines(col)
+    return _parse_udf(col)

@@ -6,8 +6,9 @@ form one node, while ``N`` counts every page, so ranks need not sum to 1.
 
 PageRank is iterative, so a driver loop runs it, one Spark job per round. The
 edge list is joined with out-degrees once, hash-partitioned by source and
-checkpointed; each round shuffles only the rank vector (to meet the edges) and
-the partially aggregated contributions (by target). Every round's ranks are
+checkpointed, so no round moves the edges: each round shuffles only the rank
+vector to meet them (or broadcasts it, when adaptive execution measures it
+small) and the partially aggregated contributions by target. Every round's ranks are
 written as a table in a state folder under the session's checkpoint folder,
 which cuts the lineage, survives lost executors and lets a stopped run resume
 from its last finished round.
@@ -168,6 +169,15 @@ def _write_trace(spark: SparkSession, state_dir: str, entry: dict) -> None:
     out.close()
 
 
+EDGES_PER_PARTITION = 2_000_000
+
+
+def edge_partitions(spark: SparkSession, edges: DataFrame) -> int:
+    """Partitions for the edge list: about two million edges each, at most the shuffle partition count."""
+    n_edges = edges.count()
+    return max(1, min(shuffle_partitions(spark), -(-n_edges // EDGES_PER_PARTITION)))
+
+
 def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
@@ -193,18 +203,15 @@ def pagerank(
     """
     spark = edges.sparkSession
     state = state_dir or work_dir(spark, "pagerank")
-    n_parts = partitions or shuffle_partitions(spark)
     node_ranks = nodes.select("node", F.col("out_degree").cast("bigint").alias("out_degree"))
     if n_docs == 0:
         return PageRankResult(node_ranks.select("node", F.lit(0.0).alias("rank")).limit(0), [], state)
 
-    links = (
-        edges.join(node_ranks.select(F.col("node").alias("src"), "out_degree"), "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
-        .repartition(n_parts, "src")
-        .sortWithinPartitions("src")
-        .checkpoint(eager=True)
+    shares = edges.join(node_ranks.select(F.col("node").alias("src"), "out_degree"), "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")
     )
+    n_parts = partitions or edge_partitions(spark, edges)
+    links = shares.repartition(n_parts, "src").sortWithinPartitions("src").checkpoint(eager=True)
 
     trace = [t for t in _read_trace(spark, state) if t["n_docs"] == n_docs]
     if trace:
@@ -225,7 +232,7 @@ def pagerank(
     while True:
         round_no = len(trace) + 1
         spread = F.lit(teleport + damping * dangling / n_docs)
-        ranked = current.select("node", "out_degree", "rank").repartition(n_parts, "node")
+        ranked = current.select("node", "out_degree", "rank")
         received = (
             links.join(ranked.select(F.col("node").alias("src"), F.col("rank").alias("r")), "src")
             .groupBy("dst")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.functions.text import TOKEN
 from lexigraph.functions.tokens import POSTINGS_SCHEMA, postings_batches
-from lexigraph.operators.corpus import n_docs_of
+from lexigraph.operators.corpus import n_docs_of, spread
 
 
 def postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -24,7 +24,7 @@ def postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     the clean text. Documents without letters give no rows.
     """
     source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(postings_batches, POSTINGS_SCHEMA)
+    return spread(source).mapInArrow(postings_batches, POSTINGS_SCHEMA)
 
 
 def tokenize(postings_df: DataFrame) -> DataFrame:

@@ -230,7 +230,7 @@ def query_term_hits_of_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
     s = searcher(spark, folder)
-    return s.for_queries(s.cosines.select("sig", "doc_id"))
+    return s.for_queries(s.cosines.select("sig_id", "doc_id"))
 
 
 def query_doc_weights(spark: SparkSession, folder: str) -> DataFrame:
