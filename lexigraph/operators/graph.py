@@ -233,16 +233,20 @@ def pagerank(
         round_no = len(trace) + 1
         spread = F.lit(teleport + damping * dangling / n_docs)
         ranked = current.select("node", "out_degree", "rank")
-        received = (
-            links.join(ranked.select(F.col("node").alias("src"), F.col("rank").alias("r")), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("r") * F.col("share")).alias("received"))
+        received = links.join(ranked.select(F.col("node").alias("src"), F.col("rank").alias("r")), "src").select(
+            F.col("dst").alias("node"), (F.col("r") * F.col("share")).alias("mass"),
+            F.lit(None).cast("bigint").alias("out_degree"), F.lit(None).cast("double").alias("previous"),
         )
-        new = ranked.join(received, ranked["node"] == received["dst"], "left").select(
-            "node",
-            "out_degree",
-            (F.lit(damping) * F.coalesce("received", F.lit(0.0)) + spread).alias("rank"),
-            F.col("rank").alias("previous"),
+        own = ranked.select("node", F.lit(0.0).alias("mass"), "out_degree", F.col("rank").alias("previous"))
+        new = (
+            received.unionByName(own)
+            .groupBy("node")
+            .agg(
+                F.sum("mass").alias("mass"),
+                F.max("out_degree").alias("out_degree"),
+                F.max("previous").alias("previous"),
+            )
+            .select("node", "out_degree", (F.lit(damping) * F.col("mass") + spread).alias("rank"), "previous")
         )
         observed = Observation(f"pagerank-round-{round_no}")
         new = new.observe(

@@ -170,7 +170,9 @@ class SignatureSearch:
         """(sig_id, doc_id, cosine) for documents holding every distinct term.
 
         One-term signatures need no lookups and no aggregation: every candidate
-        matches, with cosine 1 (or 0 when the term's idf is 0).
+        matches, with cosine 1 (or 0 when the term's idf is 0). The matches feed
+        the scores, the top hits, the weights and the status counts, so they are
+        checkpointed once rather than recomputed by each.
         """
         single = self._candidates(multi=False).select(
             "sig_id", "doc_id",
@@ -184,7 +186,8 @@ class SignatureSearch:
             F.sum(F.col("q_weight") * F.col("q_weight")).alias("q2"),
             F.sum(F.col("d_weight") * F.col("d_weight")).alias("d2"),
         ).filter(F.col("n_found") == F.col("n_terms")).select("sig_id", "doc_id", "dot", "q2", "d2")
-        return single.unionByName(sums).select("sig_id", "doc_id", cosine_of().alias("cosine"))
+        matched = single.unionByName(sums).select("sig_id", "doc_id", cosine_of().alias("cosine"))
+        return matched.checkpoint(eager=True)
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -245,14 +248,16 @@ class SignatureSearch:
         )
 
     def _cut(self, offset: str = "offset") -> F.Column:
+        """Code points of ``text`` in [max(0, o - radius), min(n_chars - 1, o + radius))."""
         lo = F.greatest(F.lit(0), F.col(offset) - self.radius)
-        hi = F.least(F.char_length("text") - 1, F.col(offset) + self.radius)
+        hi = F.least(F.col("n_chars") - 1, F.col(offset) + self.radius)
         return F.col("text").substr(lo + 1, F.greatest(hi - lo, F.lit(0)))
 
     @cached_property
     def snippets(self) -> DataFrame:
         """(sig_id, doc_id, snippet_no, snippet): text around each chosen occurrence."""
-        texts = self.docs.select("doc_id", "text")
+        # The length is taken once per document, on the document side of the join.
+        texts = self.docs.select("doc_id", "text", F.char_length("text").alias("n_chars"))
         return self.snippet_offsets.join(texts, "doc_id", "left").select(
             "sig_id", "doc_id", "snippet_no", self._cut().alias("snippet")
         )

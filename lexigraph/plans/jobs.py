@@ -16,6 +16,7 @@ from lexigraph.operators.search import SignatureSearch, query_term_hits, query_t
 from lexigraph.functions.text import collapse_whitespace
 from lexigraph.plans.catalog import (
     Build,
+    Catalog,
     build_catalog,
     build_from_pages,
     catalog_statistics,
@@ -35,6 +36,8 @@ from lexigraph.sources.tables import (
 
 _BUILDS: dict[tuple[str, str], Build] = {}
 _PARSED: dict[tuple, DataFrame] = {}
+_CATALOGS: dict[tuple, Catalog] = {}
+_SEARCHERS: dict[tuple, SignatureSearch] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
@@ -72,12 +75,26 @@ def search_log_of(spark: SparkSession, folder: str) -> DataFrame:
     return _PARSED[key]
 
 
+def served_catalog(spark: SparkSession, folder: str) -> Catalog:
+    """The folder's catalog as published and loaded back, once per session and folder."""
+    key = (*_key(spark, folder), "served")
+    if key not in _CATALOGS:
+        root = work_dir(spark, "served-catalog")
+        publish_catalog(dump_build(spark, folder).catalog, root)
+        _CATALOGS[key] = load_catalog(spark, root)
+    return _CATALOGS[key]
+
+
 def searcher(spark: SparkSession, folder: str) -> SignatureSearch:
-    b = dump_build(spark, folder)
-    return SignatureSearch(
-        search_log_of(spark, folder).select("query_id", "query"), b.postings, b.terms,
-        doc_ranks=b.doc_ranks, titles=b.titles, docs=b.docs,
-    )
+    """Search of the folder's deduplicated log against its served catalog, shared by every search job."""
+    key = (*_key(spark, folder), "searcher")
+    if key not in _SEARCHERS:
+        cat = served_catalog(spark, folder)
+        _SEARCHERS[key] = SignatureSearch(
+            search_log_of(spark, folder).select("query_id", "query"), cat.postings, cat.terms,
+            doc_ranks=cat.doc_ranks, titles=cat.titles, docs=cat.docs,
+        )
+    return _SEARCHERS[key]
 
 
 # -- corpus ------------------------------------------------------------------
@@ -265,14 +282,7 @@ def snippets(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged query against the catalog as published and loaded back."""
-    root = work_dir(spark, "served-catalog")
-    publish_catalog(dump_build(spark, folder).catalog, root)
-    cat = load_catalog(spark, root)
-    s = SignatureSearch(
-        search_log_of(spark, folder).select("query_id", "query"), cat.postings, cat.terms,
-        doc_ranks=cat.doc_ranks, titles=cat.titles, docs=cat.docs,
-    )
-    return s.search()
+    return searcher(spark, folder).search()
 
 
 def query_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,12 +468,9 @@ def approx_term_df_sketch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _click_examples(spark: SparkSession, folder: str) -> DataFrame:
-    b = dump_build(spark, folder)
-    log = search_log_of(spark, folder)
-    searcher = SignatureSearch(
-        log.select("query_id", "query"), b.postings, b.terms, doc_ranks=b.doc_ranks, titles=b.titles, docs=b.docs
-    )
-    return stage(learning.click_examples(searcher, log, b.titles), work_dir(spark, "click-examples"))
+    s = searcher(spark, folder)
+    examples = learning.click_examples(s, search_log_of(spark, folder), served_catalog(spark, folder).titles)
+    return stage(examples, work_dir(spark, "click-examples"))
 
 
 def learn_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
