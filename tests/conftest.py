@@ -6,11 +6,10 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lexigraph.session import build_session
-
-DUMP_SCHEMA = "line_id bigint, file_name string, line_no bigint, xml string"
+from pages_helpers import GOLDEN, make_dump
 
 
 @pytest.fixture(scope="session")
@@ -42,21 +41,6 @@ def odd(data_root: str) -> str:
     return f"{data_root}/odd"
 
 
-def make_dump(spark: SparkSession, lines: list[str]) -> DataFrame:
-    """A page dump with line_id 0, 1, 2 ... in the given order."""
-    return spark.createDataFrame([(i, "test.xml", i + 1, x) for i, x in enumerate(lines)], DUMP_SCHEMA)
-
-
-# The golden corpus: five small pages exercising case, anchors, aliases, comments and nesting.
-GOLDEN = [
-    "<page><title> apple </title><revision><text>Cloud  cloud programming. [[banana]] [[Banana|b]] [[Cherry#x]] [[Nowhere]]</text></revision></page>",
-    "<page><title>Banana</title><revision><text>cloud programming programming &amp; spark [[Banana]] [[apple]]</text></revision></page>",
-    "<page><title>Cherry</title><revision><comment>[[Apple]]</comment><text>café cloud9 [[#top]] [[ Banana]]</text></revision></page>",
-    "<page><title>Date</title><revision><text></text></revision></page>",
-    "<page><title>Elder</title><revision><text>[[File:x|see [[Apple]] too]] [[Date]] spark</text></revision></page>",
-]
-
-
 @pytest.fixture(scope="session")
 def golden_build(spark: SparkSession):
     from lexigraph.plans.catalog import build_catalog

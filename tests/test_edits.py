@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import make_dump
+from pages_helpers import make_dump
 from lexigraph.operators import corpus, edits
 
 EDIT_SCHEMA = "edit_id bigint, received_at timestamp, xml string"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_dump
+from pages_helpers import make_dump
 from lexigraph.operators import graph
 from lexigraph.plans.catalog import build_catalog
 

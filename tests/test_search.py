@@ -74,7 +74,7 @@ def test_batch_equals_single_queries(spark, golden_build):
 
 
 def test_common_terms_score_by_rank_and_ties_by_id(spark):
-    from conftest import make_dump
+    from pages_helpers import make_dump
     from lexigraph.plans.catalog import build_catalog
 
     dump = make_dump(spark, [
