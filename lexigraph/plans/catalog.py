@@ -37,8 +37,8 @@ class Build:
 
     pages: DataFrame  # doc_id, title, text, all_text
     n_docs: int
-    postings: DataFrame
-    terms: DataFrame
+    postings: DataFrame | None
+    terms: DataFrame | None
     links: DataFrame
     edges: DataFrame
     nodes: DataFrame
@@ -68,11 +68,19 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def build_from_pages(pages: DataFrame, folder: str, rank: bool = True, **pagerank_args) -> Build:
-    """Index and rank already-clean pages (doc_id, title, text, all_text)."""
+def build_from_pages(
+    pages: DataFrame, folder: str, rank: bool = True, with_index: bool = True, **pagerank_args
+) -> Build:
+    """Index and rank already-clean pages (doc_id, title, text, all_text).
+
+    ``with_index=False`` skips tokenising when only the link graph is wanted.
+    """
     n_docs = pages.count()
-    postings = stage(index.postings(pages), f"{folder}/postings")
-    terms = index.term_stats(postings, n_docs)
+    if with_index:
+        postings = stage(index.postings(pages), f"{folder}/postings")
+        terms = index.term_stats(postings, n_docs)
+    else:
+        postings = terms = None
     titles = corpus.title_dictionary(pages)
     links = stage(graph.extract_links(pages), f"{folder}/links")
     edges = stage(graph.link_edges(links, titles), f"{folder}/edges")

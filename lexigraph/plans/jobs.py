@@ -360,7 +360,7 @@ def reindex_after_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_pages_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     docs = edits.edited_documents(_edited_pages(spark, folder))
-    b = build_from_pages(docs, work_dir(spark, "edited-rank"))
+    b = build_from_pages(docs, work_dir(spark, "edited-rank"), with_index=False)
     root = work_dir(spark, "edited-rank-table")
     ranks = b.pagerank.ranks.select(F.col("node").alias("title"), "rank")
     ranks.orderBy(F.desc("rank"), F.asc("title")).write.mode("overwrite").parquet(root)
