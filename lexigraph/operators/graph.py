@@ -111,6 +111,18 @@ def rank_contributions(edges: DataFrame, nodes: DataFrame, n_docs: int) -> DataF
     )
 
 
+def dangling_mass(nodes: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One row with ``mass``: the total rank held by nodes without out-links (0 if none)."""
+    dangling = nodes.filter(F.col("out_degree") == 0).select("node")
+    return ranks.join(dangling, "node", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass"))
+
+
+def rank_delta(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row with ``l1``: the L1 distance between two rank vectors over the same nodes."""
+    joined = old.select("node", F.col("rank").alias("a")).join(new.select("node", F.col("rank").alias("b")), "node")
+    return joined.agg(F.coalesce(F.sum(F.abs(F.col("a") - F.col("b"))), F.lit(0.0)).alias("l1"))
+
+
 @dataclass
 class PageRankResult:
     """Final ranks (node, rank), per-round trace and the state folder that holds them."""

@@ -9,6 +9,7 @@ reads them back.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,25 +103,60 @@ def build_catalog(dump: DataFrame, id_col: str = "line_id", folder: str | None =
     return build_from_pages(pages, folder, rank=rank)
 
 
-def publish_catalog(catalog: Catalog, root: str) -> None:
-    """Replace the served tables under ``root`` with ``catalog``.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    Postings are range-partitioned and sorted by term, so a lookup of a few
-    terms reads only the row groups whose term statistics cover them; the rank
-    table is written best first, then by doc_id.
+
+def publish_catalog(catalog: Catalog, root: str) -> str:
+    """Replace the served tables under ``root`` with ``catalog``; returns the new build's folder.
+
+    The five tables are written to a fresh folder ``root/builds/<id>``; only
+    when all are written does the pointer file ``root/CURRENT`` switch to it,
+    so readers see the old catalog or the new one, never a mix. Postings are
+    range-partitioned and sorted by term, so a lookup of a few terms reads only
+    the row groups whose term statistics cover them; the rank table is written
+    best first, then by doc_id.
     """
     spark = catalog.docs.sparkSession
     n = shuffle_partitions(spark)
-    catalog.docs.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id").write.mode("overwrite").parquet(f"{root}/docs")
-    catalog.titles.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id").write.mode("overwrite").parquet(f"{root}/titles")
-    catalog.postings.repartitionByRange(n, "term").sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(f"{root}/postings")
-    catalog.terms.repartitionByRange(n, "term").sortWithinPartitions("term").write.mode("overwrite").parquet(f"{root}/terms")
-    catalog.doc_ranks.orderBy(F.desc("rank"), F.asc("doc_id")).write.mode("overwrite").parquet(f"{root}/doc_ranks")
+    folder = f"{root.rstrip('/')}/builds/{uuid.uuid4().hex}"
+    catalog.docs.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/docs")
+    catalog.titles.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/titles")
+    catalog.postings.repartitionByRange(n, "term").sortWithinPartitions("term", "doc_id").write.parquet(
+        f"{folder}/postings"
+    )
+    catalog.terms.repartitionByRange(n, "term").sortWithinPartitions("term").write.parquet(f"{folder}/terms")
+    catalog.doc_ranks.orderBy(F.desc("rank"), F.asc("doc_id")).write.parquet(f"{folder}/doc_ranks")
+    fs, pending = _fs(spark, f"{root.rstrip('/')}/CURRENT.{uuid.uuid4().hex}.tmp")
+    out = fs.create(pending, True)
+    out.write(bytearray(folder.encode("utf-8")))
+    out.close()
+    _, current = _fs(spark, f"{root.rstrip('/')}/CURRENT")
+    if fs.exists(current):
+        fs.delete(current, False)
+    fs.rename(pending, current)
+    return folder
+
+
+def current_build(spark: SparkSession, root: str) -> str:
+    """The folder of the catalog currently served under ``root``."""
+    fs, current = _fs(spark, f"{root.rstrip('/')}/CURRENT")
+    stream = fs.open(current)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return reader.readLine()
+    finally:
+        stream.close()
 
 
 def load_catalog(spark: SparkSession, root: str) -> Catalog:
-    """Read a published catalog."""
-    return Catalog(*(spark.read.parquet(f"{root}/{name}") for name in TABLES))
+    """Read the catalog currently published under ``root``."""
+    folder = current_build(spark, root)
+    return Catalog(*(spark.read.parquet(f"{folder}/{name}") for name in TABLES))
 
 
 def catalog_statistics(build: Build) -> DataFrame:

@@ -97,3 +97,11 @@ def test_node_targets_sorted(golden_build):
     rows = {r.node: (r.out_degree, r.targets) for r in golden_build.nodes.collect()}
     assert rows["Apple"] == (2, ["Banana", "Cherry"]) and rows["Date"] == (0, [])
     assert golden_build.nodes.filter(F.col("out_degree") == 0).count() == 1
+
+
+def test_dangling_mass_and_delta(spark, golden_build):
+    b = golden_build
+    uniform = b.nodes.select("node", (F.lit(1.0) / 5).alias("rank"))
+    assert graph.dangling_mass(b.nodes, uniform).first().mass == pytest.approx(0.2)
+    step = graph.pagerank_step(b.edges, b.nodes, b.n_docs)
+    assert graph.rank_delta(uniform, step).first().l1 == pytest.approx(b.pagerank.trace[0]["l1_delta"])

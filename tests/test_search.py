@@ -98,3 +98,15 @@ def test_missing_rank_counts_zero(spark, golden_build):
     s = SignatureSearch(q, b.postings, b.terms, doc_ranks=ranks, titles=b.titles, docs=b.docs)
     got = {r.doc_id: (r.rank, r.score) for r in s.for_queries(s.scored).collect()}
     assert got[4] == (0.0, pytest.approx(0.7))
+
+
+def test_publish_switches_whole_catalog(spark, golden_build, tmp_path):
+    from lexigraph.plans.catalog import current_build, load_catalog, publish_catalog
+
+    root = str(tmp_path / "served")
+    first = publish_catalog(golden_build.catalog, root)
+    second = publish_catalog(golden_build.catalog, root)
+    assert first != second and current_build(spark, root) == second
+    cat = load_catalog(spark, root)
+    assert cat.postings.count() == 23 and cat.doc_ranks.count() == 5
+    assert [r.doc_id for r in cat.doc_ranks.collect()] == [0, 1, 2, 3, 4]
