@@ -10,7 +10,7 @@ reads them back.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,6 @@ class Build:
     edges: DataFrame
     nodes: DataFrame
     pagerank: graph.PageRankResult | None = None
-    extras: dict = field(default_factory=dict)
 
     @property
     def titles(self) -> DataFrame:
