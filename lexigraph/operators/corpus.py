@@ -19,22 +19,24 @@ from lexigraph.session import checkpoint_root, shuffle_partitions
 PARSED = "_page"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least as many partitions as the cluster has cores.
-
-    A dump stored in a few large files scans into a few partitions, which would
-    leave most cores idle during parsing; only then is a round-robin shuffle
-    worth it. A large dump already scans into many partitions and is untouched.
+def spread(scan: DataFrame) -> DataFrame:
+    """Spread a file scan over at least as many partitions as the cluster has cores.
+
+    A table stored in a few large files scans into a few partitions, which
+    would leave most cores idle during parsing or tokenising; only then is a
+    round-robin shuffle worth it. A large table already scans into many
+    partitions and is untouched. Call it on a plain scan: asking a plan with a
+    shuffle for its partition count would run that shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
 
 
 def parse_lines(dump: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Attach the parsed fields of each line as struct column ``_page``; other columns pass through."""
-    return spread(dump).withColumn(PARSED, parse_xml_page(F.col(xml_col)))
+    return dump.withColumn(PARSED, parse_xml_page(F.col(xml_col)))
 
 
 def _checked(parsed: DataFrame, id_col: str, on_error: str) -> DataFrame:

@@ -48,7 +48,7 @@ def parsed_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The dump with each line's parsed fields, staged once per session and folder."""
     key = _key(spark, folder)
     if key not in _PARSED:
-        parsed = corpus.parse_lines(read_page_dump(spark, folder))
+        parsed = corpus.parse_lines(corpus.spread(read_page_dump(spark, folder)))
         _PARSED[key] = stage(parsed.drop("xml"), work_dir(spark, "parsed-dump"))
     return _PARSED[key]
 
@@ -157,7 +157,7 @@ def index_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def postings_of_documents(spark: SparkSession, folder: str) -> DataFrame:
-    docs = read_documents(spark, folder).select(
+    docs = corpus.spread(read_documents(spark, folder)).select(
         "doc_id", collapse_whitespace(F.coalesce(F.col("text"), F.lit(""))).alias("text")
     )
     return index.postings(docs)
@@ -217,7 +217,7 @@ def catalog_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_search_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Build every search table from the raw dump in one pass and report its shape."""
-    build = build_catalog(read_page_dump(spark, folder))
+    build = build_catalog(corpus.spread(read_page_dump(spark, folder)))
     return catalog_statistics(build)
 
 
