@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import corpus, graph, index
-from lexigraph.session import shuffle_partitions, work_dir
+from lexigraph.session import work_dir
 
 TABLES = ("docs", "titles", "postings", "terms", "doc_ranks")
 
@@ -119,14 +119,14 @@ def publish_catalog(catalog: Catalog, root: str) -> str:
     best first, then by doc_id.
     """
     spark = catalog.docs.sparkSession
-    n = shuffle_partitions(spark)
     folder = f"{root.rstrip('/')}/builds/{uuid.uuid4().hex}"
-    catalog.docs.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/docs")
-    catalog.titles.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/titles")
-    catalog.postings.repartitionByRange(n, "term").sortWithinPartitions("term", "doc_id").write.parquet(
+    # Range partitions without a fixed count: adaptive execution merges small ones.
+    catalog.docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/docs")
+    catalog.titles.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/titles")
+    catalog.postings.repartitionByRange("term").sortWithinPartitions("term", "doc_id").write.parquet(
         f"{folder}/postings"
     )
-    catalog.terms.repartitionByRange(n, "term").sortWithinPartitions("term").write.parquet(f"{folder}/terms")
+    catalog.terms.repartitionByRange("term").sortWithinPartitions("term").write.parquet(f"{folder}/terms")
     catalog.doc_ranks.orderBy(F.desc("rank"), F.asc("doc_id")).write.parquet(f"{folder}/doc_ranks")
     fs, pending = _fs(spark, f"{root.rstrip('/')}/CURRENT.{uuid.uuid4().hex}.tmp")
     out = fs.create(pending, True)

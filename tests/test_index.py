@@ -93,3 +93,28 @@ def test_inverted_index_nests_sorted_postings(golden_build):
     row = nested.filter(F.col("term") == "cloud").first()
     assert row.df == 3 and [p.doc_id for p in row.postings] == [0, 1, 2]
     assert row.postings[0].offsets == [0, 6]
+
+
+def test_tokenizer_property_random_unicode(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("aZq é9 \t,ß") + ["\U0001F600", "é", "中", "\x0b", "Ω"])
+    texts = st.lists(st.text(alphabet=alphabet, max_size=40), min_size=1, max_size=60)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(batch):
+        docs = spark.createDataFrame(list(enumerate(batch)), "doc_id bigint, text string")
+        got = {(r.term, r.doc_id): (r.term_count, r.offsets) for r in index.postings(docs).collect()}
+        want = {k: (v[0], v[2]) for k, v in _brute_postings(list(enumerate(batch))).items()}
+        assert got == want
+
+    check()
+
+
+def test_postings_do_not_depend_on_partitioning(spark, sf001):
+    docs = read_documents(spark, sf001).select("doc_id", "text")
+    one = sorted(tuple(r) for r in index.postings(docs.repartition(1)).collect())
+    seven = sorted(tuple(r) for r in index.postings(docs.repartition(7, "doc_id")).collect())
+    assert one == seven
