@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from lexigraph.functions.text import normalized_query, utc_day
 
-# Reference SQL (DuckDB dialect) over a view ``search_log``; tests compare the operators with it.
+# The same queries in DuckDB SQL over a view ``search_log``; tests compare the operators with them.
 _NORMALIZED_SQL = (
     "array_to_string(list_filter(regexp_split_to_array(lower(coalesce(query, '')), '[ \\t\\n\\v\\f\\r]+'), "
     "lambda x: x <> ''), ' ')"

@@ -105,7 +105,15 @@ def parse_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preprocess_dump(spark: SparkSession, folder: str) -> DataFrame:
-    return _pages(spark, folder).select("doc_id", "title", "text")
+    """Write the document store, the title dictionary and the quarantine; return the clean pages."""
+    out = work_dir(spark, "preprocessed")
+    pages = _pages(spark, folder)
+    corpus.document_store(pages).write.mode("overwrite").parquet(f"{out}/documents")
+    corpus.title_dictionary(pages).write.mode("overwrite").parquet(f"{out}/titles")
+    corpus.malformed_lines(parsed_dump(spark, folder), parsed=True).write.mode("overwrite").parquet(
+        f"{out}/quarantine"
+    )
+    return pages.select("doc_id", "title", "text")
 
 
 def validate_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +201,15 @@ def pagerank_trace(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return dump_build(spark, folder).doc_ranks
+    """Write the rank table best first (then by doc_id) with a report of rounds run and the last delta."""
+    b = dump_build(spark, folder)
+    out = work_dir(spark, "rank-table")
+    b.doc_ranks.orderBy(F.desc("rank"), F.asc("doc_id")).write.mode("overwrite").parquet(f"{out}/ranks")
+    report = [(b.pagerank.rounds, b.pagerank.last_delta, b.pagerank.state_dir)]
+    spark.createDataFrame(report, "rounds int, last_delta double, state_dir string").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/ranks")
 
 
 def page_in_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,6 +360,10 @@ def _edited_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_page_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The current pages table (staged) after merging the edit feed; malformed edits are quarantined."""
+    edits.malformed_edits(_parsed_edits(spark, folder)).write.mode("overwrite").parquet(
+        work_dir(spark, "edit-quarantine")
+    )
     return _edited_pages(spark, folder).select(*edits.PAGE_COLUMNS)
 
 
@@ -375,22 +395,26 @@ def _legacy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_legacy_documents(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _rejected = legacy.import_documents(_legacy(spark, folder))
+    accepted, rejected = legacy.import_documents(_legacy(spark, folder))
+    rejected.write.mode("overwrite").parquet(work_dir(spark, "legacy-documents-quarantine"))
     return accepted
 
 
 def import_legacy_titles(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _rejected = legacy.import_titles(_legacy(spark, folder))
+    accepted, rejected = legacy.import_titles(_legacy(spark, folder))
+    rejected.write.mode("overwrite").parquet(work_dir(spark, "legacy-titles-quarantine"))
     return accepted
 
 
 def import_legacy_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _rejected = legacy.import_ranks(_legacy(spark, folder))
+    accepted, rejected = legacy.import_ranks(_legacy(spark, folder))
+    rejected.write.mode("overwrite").parquet(work_dir(spark, "legacy-ranks-quarantine"))
     return accepted
 
 
 def import_legacy_index(spark: SparkSession, folder: str) -> DataFrame:
-    accepted, _rejected = legacy.import_index(_legacy(spark, folder))
+    accepted, rejected = legacy.import_index(_legacy(spark, folder))
+    rejected.write.mode("overwrite").parquet(work_dir(spark, "legacy-index-quarantine"))
     return accepted
 
 
