@@ -158,8 +158,12 @@ def load_catalog(spark: SparkSession, root: str) -> Catalog:
     return Catalog(*(spark.read.parquet(f"{folder}/{name}") for name in TABLES))
 
 
-def catalog_statistics(build: Build) -> DataFrame:
-    """One row summarising a build: documents, tokens, terms, postings, links, edges and graph shape."""
+def catalog_statistics(build) -> DataFrame:
+    """One row summarising a build: documents, tokens, terms, postings, links, edges and graph shape.
+
+    ``build`` is any object with ``pages``, ``n_docs``, ``postings``, ``terms``,
+    ``links``, ``edges`` and ``nodes`` (a ``Build`` or a lazily computed one).
+    """
     spark = build.pages.sparkSession
     post = build.postings.agg(F.sum("term_count").alias("n_tokens"), F.count(F.lit(1)).alias("n_postings"))
     values = {

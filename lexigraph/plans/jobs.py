@@ -8,6 +8,8 @@ directly. Every job returns a DataFrame with the query's documented columns.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from lexigraph.operators import corpus, edits, graph, index, learning, logs, ske
 from lexigraph.operators.search import SignatureSearch, query_term_hits, query_terms
 from lexigraph.functions.text import collapse_whitespace
 from lexigraph.plans.catalog import (
-    Build,
     Catalog,
     build_catalog,
     build_from_pages,
@@ -34,7 +35,7 @@ from lexigraph.sources.tables import (
     read_search_log,
 )
 
-_BUILDS: dict[tuple[str, str], Build] = {}
+_BUILDS: dict[tuple[str, str], "DumpBuild"] = {}
 _PARSED: dict[tuple, DataFrame] = {}
 _CATALOGS: dict[tuple, Catalog] = {}
 _SEARCHERS: dict[tuple, SignatureSearch] = {}
@@ -53,13 +54,74 @@ def parsed_dump(spark: SparkSession, folder: str) -> DataFrame:
     return _PARSED[key]
 
 
-def dump_build(spark: SparkSession, folder: str) -> Build:
-    """The full build (pages, index, graph, PageRank) of the folder's page dump, shared per session."""
+class DumpBuild:
+    """The build of a folder's page dump, computed piece by piece as jobs ask for it.
+
+    Each piece (clean pages, postings, links and edges, PageRank) is staged
+    once and shared by later jobs of the same session; a job asking for the
+    corpus size never tokenises or ranks anything.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self.base = work_dir(spark, "dump-build")
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        return stage(corpus.preprocess(parsed_dump(self.spark, self.folder), parsed=True), f"{self.base}/pages")
+
+    @cached_property
+    def n_docs(self) -> int:
+        return self.pages.count()
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return stage(index.postings(self.pages), f"{self.base}/postings")
+
+    @cached_property
+    def terms(self) -> DataFrame:
+        return index.term_stats(self.postings, self.n_docs)
+
+    @property
+    def titles(self) -> DataFrame:
+        return corpus.title_dictionary(self.pages)
+
+    @property
+    def docs(self) -> DataFrame:
+        return corpus.document_store(self.pages)
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return stage(graph.extract_links(self.pages), f"{self.base}/links")
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return stage(graph.link_edges(self.links, self.titles), f"{self.base}/edges")
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return graph.graph_nodes(self.titles, self.edges)
+
+    @cached_property
+    def pagerank(self) -> graph.PageRankResult:
+        return graph.pagerank(
+            self.edges, self.nodes.select("node", "out_degree"), self.n_docs, state_dir=f"{self.base}/pagerank"
+        )
+
+    @property
+    def doc_ranks(self) -> DataFrame:
+        return graph.rank_table(self.pagerank.ranks, self.titles)
+
+    @property
+    def catalog(self) -> Catalog:
+        return Catalog(self.docs, self.titles, self.postings, self.terms, self.doc_ranks)
+
+
+def dump_build(spark: SparkSession, folder: str) -> DumpBuild:
+    """The shared, piece-by-piece build of the folder's page dump (one per session and folder)."""
     key = _key(spark, folder)
     if key not in _BUILDS:
-        base = work_dir(spark, "dump-build")
-        pages = stage(corpus.preprocess(parsed_dump(spark, folder), parsed=True), f"{base}/pages")
-        _BUILDS[key] = build_from_pages(pages, base)
+        _BUILDS[key] = DumpBuild(spark, folder)
     return _BUILDS[key]
 
 
