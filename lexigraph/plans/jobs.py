@@ -553,7 +553,8 @@ def approx_term_df_sketch(spark: SparkSession, folder: str) -> DataFrame:
 # -- learning from clicks ----------------------------------------------------
 
 
-def _click_examples(spark: SparkSession, folder: str) -> DataFrame:
+def click_examples_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every match of every clicked query, with click features and a held-out flag (staged)."""
     s = searcher(spark, folder)
     examples = learning.click_examples(s, search_log_of(spark, folder), served_catalog(spark, folder).titles)
     return stage(examples, work_dir(spark, "click-examples"))
@@ -561,10 +562,10 @@ def _click_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def learn_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Learned text/rank weights from the folder's clicks, with held-out MRR of fixed and learned blends."""
-    return learning.learn_blend_weights(_click_examples(spark, folder))
+    return learning.learn_blend_weights(click_examples_of(spark, folder))
 
 
 def learn_click_ranker(spark: SparkSession, folder: str) -> DataFrame:
     """Matches of every clicked query reordered by a click model trained on the training queries."""
-    examples = _click_examples(spark, folder)
+    examples = click_examples_of(spark, folder)
     return learning.rerank(learning.fit_click_ranker(examples), examples)

@@ -12,7 +12,7 @@ from lexigraph.plans import jobs
 
 @pytest.fixture(scope="module")
 def examples(spark, sf01):
-    return jobs._click_examples(spark, sf01)
+    return jobs.click_examples_of(spark, sf01)
 
 
 def test_examples_label_pages_with_the_clicked_title(examples):
