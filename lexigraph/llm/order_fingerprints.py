@@ -24,8 +24,9 @@ K = 2
 RANGE_BITS = 7
 #: A sample is a long: 39 bits of hash, then 24 bits of position in the text.
 POSITION_BITS = 24
-#: Documents whose neighbours one task finds, about.
-ROWS_PER_BUCKET = 10_000
+#: Documents whose neighbours one task finds, about, and the most id ranges there may be;
+#: beyond that the ranges grow, and tasks sort them on disk if need be.
+ROWS_PER_BUCKET, MOST_BUCKETS = 2_000, 5_000
 
 NOT_WORD = r"[\x20\x09-\x0D]+"
 
@@ -145,7 +146,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     range is also sent to the range before it, so every row meets its successor. Rows with
     equal ids follow each other in the order of ``columns``; null ids come first.
     """
-    n = docs.count() // ROWS_PER_BUCKET + 1
+    n = min(docs.count() // ROWS_PER_BUCKET + 1, MOST_BUCKETS)
     quantiles = F.percentile_approx("doc_id", [i / n for i in range(n)], 20 * n)
     found = docs.agg(F.min("doc_id").alias("low"), quantiles.alias("at")).first()
     starts = sorted({found.low, *(found.at or [])} - {None})
