@@ -9,12 +9,11 @@ letters are folded back first. Phrases in which an entry is harmless cancel its
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,17 +83,19 @@ def density(text: str, automaton: ahocorasick.Automaton) -> float:
     return max(total, 0.0) / max(text.count(" ") - 1, 1) ** 0.5
 
 
-def _count(sample: DataFrame, entries_of) -> pd.DataFrame:
+def _count(sample: DataFrame, entries_of: Callable[[str], set[str]]) -> DataFrame:
     """Number of documents of ``sample`` that hold each entry that ``entries_of`` finds in a folded text."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter()
-            for text in batch.text:
-                counts.update(entries_of(folded(text)))
-            yield pd.DataFrame({"entry": list(counts.keys()), "n": list(counts.values())})
+            for text in batch.column(0):
+                counts.update(entries_of(folded(text.as_py())))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["entry", "n"]
+            )
 
-    counted = sample.select("text").mapInPandas(count, "entry string, n long")
+    counted = sample.select("text").mapInArrow(count, "entry string, n long")
     return counted.groupBy("entry").agg(F.sum("n").alias("n"))
 
 
