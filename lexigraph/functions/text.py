@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 # Whitespace that cleaning collapses: space, tab, LF, VT, FF and CR.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 # Characters cut from both ends of a title: U+0000 to U+0020.
-TITLE_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+TITLE_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # A token: a maximal run of ASCII letters.
 TOKEN = r"[a-zA-Z]+"
 # A wiki link: '[[', one or more characters other than ']', then ']]'.
 WIKI_LINK = r"\[\[([^\]]+)\]\]"
 # Inner link text that names nothing: only '#' and '|'.
-SEPARATORS_ONLY = r"^[#|]+$"
+SEPARATORS_ONLY = r"^[#|]+\z"
 # A link target: the inner text up to the first '#' or '|'.
 LINK_TARGET = r"^[^#|]*"
 
+# '\\z' is the very end; '$' would also match before a final line terminator such as U+0085.
+
 _MAX_LEN = 2147483647
 
 

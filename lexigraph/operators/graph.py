@@ -21,8 +21,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from lexigraph.functions.text import LINK_TARGET, SEPARATORS_ONLY, WIKI_LINK, upper_first
+from lexigraph.functions.text import LINK_TARGET, SEPARATORS_ONLY, WIKI_LINK, clean_title, upper_first
 from lexigraph.session import shuffle_partitions, work_dir
 
 
@@ -85,6 +86,33 @@ def page_in_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def top_pages(ranks: DataFrame, titles: DataFrame, in_links: DataFrame, k: int = 100) -> DataFrame:
+    """(position, doc_id, title, rank, in_degree): the ``k`` best-ranked titles, each with its smallest document id."""
+    pages = titles.join(ranks.select("doc_id", "rank"), "doc_id").groupBy("title").agg(
+        F.min("doc_id").alias("doc_id"), F.max("rank").alias("rank")
+    )
+    best = pages.orderBy(F.desc(F.round("rank", 12)), "doc_id").limit(k)
+    order = Window.orderBy(F.desc(F.round("rank", 12)), "doc_id")  # over the k rows only
+    return best.join(in_links, best["title"] == in_links["node"]).select(
+        F.row_number().over(order).alias("position"), "doc_id", "title", "rank", "in_degree"
+    )
+
+
+def look_up_titles(requests: DataFrame, titles: DataFrame, ranks: DataFrame) -> DataFrame:
+    """(request_id, title, doc_ids, rank) for every request, its title cleaned as page titles are.
+
+    Popular titles are requested very often, so documents are gathered once per title
+    and then joined to the requests.
+    """
+    known = titles.join(ranks.select("doc_id", "rank"), "doc_id").groupBy("title").agg(
+        F.sort_array(F.collect_list("doc_id")).alias("doc_ids"), F.max("rank").alias("rank")
+    )
+    asked = requests.select("request_id", clean_title(F.col("title")).alias("title"))
+    return asked.join(known, "title", "left").select(
+        "request_id", "title", F.coalesce("doc_ids", F.array().cast("array<bigint>")).alias("doc_ids"), "rank"
+    )
+
+
 def wanted_pages(links: DataFrame, titles: DataFrame) -> DataFrame:
     """(target, n_links, n_source_docs): non-empty link targets that name no page."""
     existing = titles.select(F.col("title").alias("dst"))

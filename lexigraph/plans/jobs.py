@@ -279,6 +279,19 @@ def page_in_links(spark: SparkSession, folder: str) -> DataFrame:
     return graph.page_in_links(b.nodes, b.edges)
 
 
+def top_ranked_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred highest-ranked titles of the dump with their in-degree."""
+    b = dump_build(spark, folder)
+    return graph.top_pages(b.doc_ranks, b.titles, page_in_links(spark, folder))
+
+
+def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents and the rank behind every requested title."""
+    b = dump_build(spark, folder)
+    requests = spark.read.schema("request_id bigint, title string").parquet(f"{folder.rstrip('/')}/title_requests.parquet")
+    return graph.look_up_titles(requests, b.titles, b.doc_ranks)
+
+
 def wanted_pages(spark: SparkSession, folder: str) -> DataFrame:
     b = dump_build(spark, folder)
     return graph.wanted_pages(b.links, b.titles)
@@ -554,7 +567,7 @@ def approx_term_df_sketch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_examples_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Every match of every clicked query, with click features and a held-out flag (staged)."""
+    """Every match of every distinct query, with click features and a held-out flag (staged)."""
     s = searcher(spark, folder)
     examples = learning.click_examples(s, search_log_of(spark, folder), served_catalog(spark, folder).titles)
     return stage(examples, work_dir(spark, "click-examples"))
@@ -566,6 +579,6 @@ def learn_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_click_ranker(spark: SparkSession, folder: str) -> DataFrame:
-    """Matches of every clicked query reordered by a click model trained on the training queries."""
+    """All matches of every distinct query reordered by a click model trained on the training queries."""
     examples = click_examples_of(spark, folder)
     return learning.rerank(learning.fit_click_ranker(examples), examples)

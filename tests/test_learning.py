@@ -17,11 +17,28 @@ def examples(spark, sf01):
 
 def test_examples_label_pages_with_the_clicked_title(examples):
     labels = {r.label for r in examples.select("label").distinct().collect()}
-    assert labels == {0.0, 1.0}
-    # Pages sharing the clicked title are all positives, so a query may have several.
-    per_query = examples.groupBy("query_id").agg(F.sum("label").alias("clicks"))
-    assert per_query.filter(F.col("clicks") >= 1).count() > 0
-    assert examples.filter("test").count() > 0 and examples.filter("NOT test").count() > 0
+    assert labels == {0.0, 1.0, None}
+    assert examples.count() == examples.select("sig", "doc_id").distinct().count()
+    assert examples.filter("label IS NOT NULL AND weight < 1").count() == 0
+    assert examples.groupBy("sig").agg(F.count_distinct("test").alias("n")).filter("n > 1").count() == 0
+
+
+def test_rerank_returns_every_match_of_every_query(examples):
+    ranked = learning.rerank(learning.fit_click_ranker(examples), examples)
+    assert ranked.count() == examples.count()
+    per_query = ranked.groupBy("query").agg(F.max("position").alias("last"), F.count("*").alias("n"))
+    assert per_query.filter("last <> n").count() == 0
+    assert per_query.filter("n > 10").count() > 0
+    assert ranked.filter("label IS NULL").count() > 0
+
+
+def test_reciprocal_rank_by_hand(spark):
+    rows = [  # two clicks on a, one on c, one on a title that does not match
+        ("q", 1, "a", 1.0, 2.0, 4), ("q", 2, "b", 0.0, 4.0, 4), ("q", 3, "c", 1.0, 1.0, 4), ("r", 1, "a", None, None, None),
+    ]
+    examples = spark.createDataFrame(rows, "sig string, doc_id long, title string, label double, weight double, clicks long")
+    row = learning.reciprocal_rank(examples.withColumn("s", -F.col("doc_id")), "s").first()
+    assert row.mrr == pytest.approx((2 / 1 + 1 / 3) / 4) and row.n_queries == 1
 
 
 def test_click_ranker_beats_fixed_blend_on_held_out_queries(examples):
