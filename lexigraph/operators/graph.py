@@ -17,6 +17,7 @@ from its last finished round.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexigraph.functions.text import LINK_TARGET, SEPARATORS_ONLY, WIKI_LINK, clean_title, upper_first
-from lexigraph.session import shuffle_partitions, work_dir
+from lexigraph.session import work_dir
+from lexigraph.storage import file_system, path_exists
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -49,14 +51,13 @@ def extract_links(pages: DataFrame) -> DataFrame:
 
 
 def link_edges(links: DataFrame, titles: DataFrame) -> DataFrame:
-    """(src, dst): distinct links into existing, non-empty titles; self-links stay."""
+    """(src, dst): distinct links into existing, non-empty titles; self-links stay.
+
+    Links are made distinct first, dealt by both ends. The join by target then has no
+    step behind it that needs its partitioning, so the links to a hub page can be split.
+    """
     existing = titles.select(F.col("title").alias("dst"))
-    return (
-        links.filter(F.col("dst") != "")
-        .join(existing, "dst", "left_semi")
-        .select("src", "dst")
-        .distinct()
-    )
+    return links.filter(F.col("dst") != "").select("src", "dst").distinct().join(existing, "dst", "left_semi")
 
 
 def graph_nodes(titles: DataFrame, edges: DataFrame) -> DataFrame:
@@ -114,13 +115,16 @@ def look_up_titles(requests: DataFrame, titles: DataFrame, ranks: DataFrame) ->
 
 
 def wanted_pages(links: DataFrame, titles: DataFrame) -> DataFrame:
-    """(target, n_links, n_source_docs): non-empty link targets that name no page."""
-    existing = titles.select(F.col("title").alias("dst"))
-    dead = links.filter(F.col("dst") != "").join(existing, "dst", "left_anti")
-    return dead.groupBy(F.col("dst").alias("target")).agg(
-        F.count(F.lit(1)).alias("n_links"),
-        F.countDistinct("doc_id").alias("n_source_docs"),
+    """(target, n_links, n_source_docs): non-empty link targets that name no page.
+
+    Links are counted per target, in two steps that combine before they shuffle, and only
+    then compared with the titles: one row per target, however often it is linked.
+    """
+    per_page = links.filter(F.col("dst") != "").groupBy("dst", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    targets = per_page.groupBy(F.col("dst").alias("target")).agg(
+        F.sum("n").alias("n_links"), F.count(F.lit(1)).alias("n_source_docs")
     )
+    return targets.join(titles.select(F.col("title").alias("target")), "target", "left_anti")
 
 
 def orphan_pages(pages: DataFrame, in_links: DataFrame) -> DataFrame:
@@ -173,37 +177,23 @@ class PageRankResult:
         return spark.createDataFrame(rows, schema)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def _remove(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     fs.delete(hpath, True)
 
 
 def _read_trace(spark: SparkSession, state_dir: str) -> list[dict]:
     path = f"{state_dir}/trace"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return []
-    schema = (
-        "round int, dangling_mass double, l1_delta double, rank_sum double, "
-        "next_dangling double, n_docs bigint"
-    )
+    schema = "round int, dangling_mass double, l1_delta double, rank_sum double, next_dangling double, ranks string"
     rows = spark.read.schema(schema).json(path).orderBy("round").collect()
     return [r.asDict() for r in rows]
 
 
 def _write_trace(spark: SparkSession, state_dir: str, entry: dict) -> None:
     """Record a finished round; written only after the round's rank table is committed."""
-    fs, hpath = _fs(spark, f"{state_dir}/trace/round-{entry['round']:04d}.json")
+    fs, hpath = file_system(spark, f"{state_dir}/trace/round-{entry['round']:04d}.json")
     out = fs.create(hpath, True)
     out.write(bytearray(json.dumps(entry).encode("utf-8")))
     out.close()
@@ -212,10 +202,13 @@ def _write_trace(spark: SparkSession, state_dir: str, entry: dict) -> None:
 EDGES_PER_PARTITION = 2_000_000
 
 
-def edge_partitions(spark: SparkSession, edges: DataFrame) -> int:
-    """Partitions for the edge list: about two million edges each, at most the shuffle partition count."""
-    n_edges = edges.count()
-    return max(1, min(shuffle_partitions(spark), -(-n_edges // EDGES_PER_PARTITION)))
+def _graph_digest(shares: DataFrame) -> tuple[int, str]:
+    """The number of edges, and a text that differs between graphs, whatever the order of their rows."""
+    edge = F.xxhash64("src", "dst", "share")
+    n, first, second = shares.agg(
+        F.count(F.lit(1)), F.coalesce(F.bit_xor(edge), F.lit(0)), F.coalesce(F.bit_xor(F.xxhash64(edge, "src")), F.lit(0))
+    ).first()
+    return n, f"{n}-{first & (2**64 - 1):016x}{second & (2**64 - 1):016x}"
 
 
 def pagerank(
@@ -233,9 +226,10 @@ def pagerank(
 
     One round: ``r'(v) = d * sum(r(u) / out(u) for u -> v) + (1 - d) / N + d * S / N``,
     ``S`` being the rank held by nodes without out-links. Returns the ranks of
-    the stopping round. With an existing ``state_dir`` the run resumes after its
-    last finished round and gives the same result. ``stop_after`` ends the run
-    early after that many rounds of this call (for interrupted runs).
+    the stopping round. Finished rounds are kept in ``state_dir``, in a folder named for
+    the graph and the parameters: a later run on the same graph resumes after the last
+    finished round with the same result, and another graph starts afresh. ``stop_after``
+    ends the run early after that many rounds of this call (for interrupted runs).
 
     Each round is one Spark job: the new ranks are written to the state folder
     while ``observe`` collects the round's L1 change, next dangling mass and
@@ -250,13 +244,15 @@ def pagerank(
     shares = edges.join(node_ranks.select(F.col("node").alias("src"), "out_degree"), "src").select(
         "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")
     )
-    n_parts = partitions or edge_partitions(spark, edges)
+    n_edges, digest = _graph_digest(shares)
+    state = f"{state}/{digest}-{node_ranks.count()}-{n_docs}-{damping}-{tol}-{max_iter}"
+    n_parts = partitions or max(1, -(-n_edges // EDGES_PER_PARTITION))
     links = shares.repartition(n_parts, "src").sortWithinPartitions("src").checkpoint(eager=True)
 
-    trace = [t for t in _read_trace(spark, state) if t["n_docs"] == n_docs]
+    trace = _read_trace(spark, state)
     if trace:
         done = trace[-1]
-        current = spark.read.parquet(f"{state}/round-{done['round']:04d}")
+        current = spark.read.parquet(f"{state}/{done['ranks']}")
         dangling = done["next_dangling"]
         if done["l1_delta"] < tol or done["round"] >= max_iter:
             return PageRankResult(current.select("node", "rank"), trace, state)
@@ -268,6 +264,7 @@ def pagerank(
 
     teleport = (1.0 - damping) / n_docs
     written_here: list[str] = []
+    run = uuid.uuid4().hex[:12]
     rounds_here = 0
     while True:
         round_no = len(trace) + 1
@@ -295,8 +292,9 @@ def pagerank(
             F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("next_dangling"),
             F.coalesce(F.sum("rank"), F.lit(0.0)).alias("rank_sum"),
         )
-        path = f"{state}/round-{round_no:04d}"
-        new.select("node", "out_degree", "rank").write.mode("overwrite").parquet(path)
+        ranks = f"round-{round_no:04d}-{run}"
+        path = f"{state}/{ranks}"
+        new.select("node", "out_degree", "rank").write.parquet(path)
         stats = observed.get
         current = spark.read.parquet(path)
         entry = {
@@ -305,7 +303,7 @@ def pagerank(
             "l1_delta": float(stats["l1"]),
             "rank_sum": float(stats["rank_sum"]),
             "next_dangling": float(stats["next_dangling"]),
-            "n_docs": n_docs,
+            "ranks": ranks,
         }
         _write_trace(spark, state, entry)
         trace.append(entry)

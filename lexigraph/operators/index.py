@@ -34,6 +34,13 @@ def tokenize(postings_df: DataFrame) -> DataFrame:
     )
 
 
+def document_terms(docs: DataFrame) -> DataFrame:
+    """(doc_id, term): the different terms of each document, without the cost of their positions."""
+    runs = F.regexp_extract_all(F.coalesce(F.col("text"), F.lit("")), F.lit(TOKEN), F.lit(0))
+    terms = F.array_distinct(F.split(F.lower(F.array_join(runs, " ")), " "))
+    return docs.select("doc_id", F.explode(terms).alias("term")).filter(F.col("term") != "")
+
+
 def doc_lengths(docs: DataFrame) -> DataFrame:
     """(doc_id, doc_len): tokens per document, 0 for documents without letters."""
     return docs.select(

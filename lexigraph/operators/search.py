@@ -36,6 +36,7 @@ W_RANK = 0.3
 TOP_K = 10
 N_SNIPPETS = 3
 SNIPPET_RADIUS = 20
+SLICES = 32
 
 
 def query_terms(queries: DataFrame, id_col: str = "query_id", query_col: str = "query") -> DataFrame:
@@ -48,11 +49,18 @@ def query_terms(queries: DataFrame, id_col: str = "query_id", query_col: str = "
 
 
 def query_term_hits(qterms: DataFrame, postings: DataFrame, terms: DataFrame, key: str = "query_id") -> DataFrame:
-    """(key, term, doc_id, qtf, idf, tf, offsets): every posting of every known query term."""
-    known = qterms.join(terms.select("term", "idf"), "term")
-    return known.join(postings.select("term", "doc_id", "tf", "offsets"), "term").select(
-        key, "term", "doc_id", "qtf", "idf", "tf", "offsets"
+    """(key, term, doc_id, qtf, idf, tf, offsets): every posting of every known query term.
+
+    Postings are dealt in ``SLICES`` by document and query terms repeated for each slice,
+    so a term that most documents hold and most queries ask for is spread over many tasks.
+    """
+    known = qterms.join(terms.select("term", "idf"), "term").withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))
+    )
+    sliced = postings.select(
+        "term", "doc_id", "tf", "offsets", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int").alias("slice")
     )
+    return known.join(sliced, ["term", "slice"]).select(key, "term", "doc_id", "qtf", "idf", "tf", "offsets")
 
 
 def cosine_of(dot: str = "dot", q2: str = "q2", d2: str = "d2"):

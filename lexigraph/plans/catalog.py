@@ -9,7 +9,6 @@ reads them back.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import corpus, graph, index
 from lexigraph.session import work_dir
+from lexigraph.storage import current_version, next_version
 
 TABLES = ("docs", "titles", "postings", "terms", "doc_ranks")
 
@@ -102,59 +102,31 @@ def build_catalog(dump: DataFrame, id_col: str = "line_id", folder: str | None =
     return build_from_pages(pages, folder, rank=rank)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def publish_catalog(catalog: Catalog, root: str) -> str:
-    """Replace the served tables under ``root`` with ``catalog``; returns the new build's folder.
-
-    The five tables are written to a fresh folder ``root/builds/<id>``; only
-    when all are written does the pointer file ``root/CURRENT`` switch to it,
-    so readers see the old catalog or the new one, never a mix. Postings are
-    range-partitioned and sorted by term, so a lookup of a few terms reads only
-    the row groups whose term statistics cover them; the rank table is written
-    best first, then by doc_id.
-    """
-    spark = catalog.docs.sparkSession
-    folder = f"{root.rstrip('/')}/builds/{uuid.uuid4().hex}"
-    # Range partitions without a fixed count: adaptive execution merges small ones.
-    catalog.docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/docs")
-    catalog.titles.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/titles")
-    catalog.postings.repartitionByRange("term").sortWithinPartitions("term", "doc_id").write.parquet(
-        f"{folder}/postings"
-    )
-    catalog.terms.repartitionByRange("term").sortWithinPartitions("term").write.parquet(f"{folder}/terms")
-    catalog.doc_ranks.orderBy(F.desc("rank"), F.asc("doc_id")).write.parquet(f"{folder}/doc_ranks")
-    fs, pending = _fs(spark, f"{root.rstrip('/')}/CURRENT.{uuid.uuid4().hex}.tmp")
-    out = fs.create(pending, True)
-    out.write(bytearray(folder.encode("utf-8")))
-    out.close()
-    _, current = _fs(spark, f"{root.rstrip('/')}/CURRENT")
-    if fs.exists(current):
-        fs.delete(current, False)
-    fs.rename(pending, current)
-    return folder
+    """Replace the served tables at ``root`` with ``catalog``; returns the new version's folder.
 
-
-def current_build(spark: SparkSession, root: str) -> str:
-    """The folder of the catalog currently served under ``root``."""
-    fs, current = _fs(spark, f"{root.rstrip('/')}/CURRENT")
-    stream = fs.open(current)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+    Readers see the old catalog or the new one, never a mix. Postings are
+    range-partitioned and sorted by term and document, so a lookup of a few terms reads
+    only the row groups whose term statistics cover them, and a term that most documents
+    hold spreads over many files; the rank table is written best first, then by doc_id.
+    """
+    with next_version(catalog.docs.sparkSession, root) as folder:
+        # Range partitions without a fixed count: adaptive execution merges small ones.
+        catalog.docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/docs")
+        catalog.titles.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/titles")
+        catalog.postings.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id").write.parquet(
+            f"{folder}/postings"
         )
-        return reader.readLine()
-    finally:
-        stream.close()
+        catalog.terms.repartitionByRange("term").sortWithinPartitions("term").write.parquet(f"{folder}/terms")
+        catalog.doc_ranks.orderBy(F.desc("rank"), F.asc("doc_id")).write.parquet(f"{folder}/doc_ranks")
+    return folder
 
 
 def load_catalog(spark: SparkSession, root: str) -> Catalog:
     """Read the catalog currently published under ``root``."""
-    folder = current_build(spark, root)
+    folder = current_version(spark, root)
+    if folder is None:
+        raise FileNotFoundError(f"no catalog is published at {root}")
     return Catalog(*(spark.read.parquet(f"{folder}/{name}") for name in TABLES))
 
 

@@ -1,9 +1,12 @@
 """One job per named query: each is a function of ``(spark, folder)``.
 
 ``folder`` holds the input tables as ``<name>.parquet``. Jobs over the page dump
-share one build per session and folder (parse once, index once, rank once),
-staged under the session's checkpoint folder; the other jobs read their tables
+share one build per session and state of the input files (parse once, index once, rank
+once), staged under the session's checkpoint folder; the other jobs read their tables
 directly. Every job returns a DataFrame with the query's documented columns.
+
+What a job writes for others stands at a fixed place, ``storage.place(spark, folder,
+name)``, and a new run replaces it as a whole.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from lexigraph.plans.catalog import (
     stage,
 )
 from lexigraph.session import work_dir
+from lexigraph.storage import input_digest, next_version, place, replace_table
 from lexigraph.sources import legacy
 from lexigraph.sources.tables import (
     read_documents,
@@ -35,19 +39,20 @@ from lexigraph.sources.tables import (
     read_search_log,
 )
 
-_BUILDS: dict[tuple[str, str], "DumpBuild"] = {}
+_BUILDS: dict[tuple, "DumpBuild"] = {}
 _PARSED: dict[tuple, DataFrame] = {}
 _CATALOGS: dict[tuple, Catalog] = {}
 _SEARCHERS: dict[tuple, SignatureSearch] = {}
 
 
-def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"))
+def _key(spark: SparkSession, folder: str, *tables: str) -> tuple[str, str, str]:
+    """Tells apart sessions, folders and states of the named input tables."""
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), input_digest(spark, folder, *tables))
 
 
 def parsed_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """The dump with each line's parsed fields, staged once per session and folder."""
-    key = _key(spark, folder)
+    """The dump with each line's parsed fields, staged once per session and input."""
+    key = _key(spark, folder, "page_dump")
     if key not in _PARSED:
         parsed = corpus.parse_lines(corpus.spread(read_page_dump(spark, folder)))
         _PARSED[key] = stage(parsed.drop("xml"), work_dir(spark, "parsed-dump"))
@@ -105,7 +110,8 @@ class DumpBuild:
     @cached_property
     def pagerank(self) -> graph.PageRankResult:
         return graph.pagerank(
-            self.edges, self.nodes.select("node", "out_degree"), self.n_docs, state_dir=f"{self.base}/pagerank"
+            self.edges, self.nodes.select("node", "out_degree"), self.n_docs,
+            state_dir=place(self.spark, self.folder, "pagerank-rounds"),
         )
 
     @property
@@ -118,8 +124,8 @@ class DumpBuild:
 
 
 def dump_build(spark: SparkSession, folder: str) -> DumpBuild:
-    """The shared, piece-by-piece build of the folder's page dump (one per session and folder)."""
-    key = _key(spark, folder)
+    """The shared, piece-by-piece build of the folder's page dump (one per session and input)."""
+    key = _key(spark, folder, "page_dump")
     if key not in _BUILDS:
         _BUILDS[key] = DumpBuild(spark, folder)
     return _BUILDS[key]
@@ -130,18 +136,19 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_log_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's search log with one row per query_id, staged once per session and folder."""
-    key = (*_key(spark, folder), "search-log")
+    """The folder's search log with one row per query_id, written once per session and input."""
+    key = (*_key(spark, folder, "search_log"), "search-log")
     if key not in _PARSED:
-        _PARSED[key] = stage(logs.dedup_search_log(read_search_log(spark, folder)), work_dir(spark, "search-log"))
+        log = logs.dedup_search_log(read_search_log(spark, folder))
+        _PARSED[key] = replace_table(log, place(spark, folder, "search-log"))
     return _PARSED[key]
 
 
 def served_catalog(spark: SparkSession, folder: str) -> Catalog:
-    """The folder's catalog as published and loaded back, once per session and folder."""
-    key = (*_key(spark, folder), "served")
+    """The folder's catalog as published and loaded back, once per session and input."""
+    key = (*_key(spark, folder, "page_dump"), "served")
     if key not in _CATALOGS:
-        root = work_dir(spark, "served-catalog")
+        root = place(spark, folder, "catalog")
         publish_catalog(dump_build(spark, folder).catalog, root)
         _CATALOGS[key] = load_catalog(spark, root)
     return _CATALOGS[key]
@@ -149,7 +156,7 @@ def served_catalog(spark: SparkSession, folder: str) -> Catalog:
 
 def searcher(spark: SparkSession, folder: str) -> SignatureSearch:
     """Search of the folder's deduplicated log against its served catalog, shared by every search job."""
-    key = (*_key(spark, folder), "searcher")
+    key = (*_key(spark, folder, "page_dump", "search_log"), "searcher")
     if key not in _SEARCHERS:
         cat = served_catalog(spark, folder)
         _SEARCHERS[key] = SignatureSearch(
@@ -168,13 +175,11 @@ def parse_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def preprocess_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Write the document store, the title dictionary and the quarantine; return the clean pages."""
-    out = work_dir(spark, "preprocessed")
     pages = _pages(spark, folder)
-    corpus.document_store(pages).write.mode("overwrite").parquet(f"{out}/documents")
-    corpus.title_dictionary(pages).write.mode("overwrite").parquet(f"{out}/titles")
-    corpus.malformed_lines(parsed_dump(spark, folder), parsed=True).write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
+    with next_version(spark, place(spark, folder, "preprocessed")) as out:
+        corpus.document_store(pages).write.parquet(f"{out}/documents")
+        corpus.title_dictionary(pages).write.parquet(f"{out}/titles")
+        corpus.malformed_lines(parsed_dump(spark, folder), parsed=True).write.parquet(f"{out}/quarantine")
     return pages.select("doc_id", "title", "text")
 
 
@@ -223,7 +228,7 @@ def term_stats(spark: SparkSession, folder: str) -> DataFrame:
 def index_documents(spark: SparkSession, folder: str) -> DataFrame:
     b = dump_build(spark, folder)
     nested = index.inverted_index(b.postings, b.terms)
-    return stage(nested, work_dir(spark, "inverted-index"))
+    return replace_table(nested, place(spark, folder, "inverted-index"))
 
 
 def postings_of_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,12 +270,10 @@ def pagerank_trace(spark: SparkSession, folder: str) -> DataFrame:
 def rank_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rank table best first (then by doc_id) with a report of rounds run and the last delta."""
     b = dump_build(spark, folder)
-    out = work_dir(spark, "rank-table")
-    b.doc_ranks.orderBy(F.desc("rank"), F.asc("doc_id")).write.mode("overwrite").parquet(f"{out}/ranks")
-    report = [(b.pagerank.rounds, b.pagerank.last_delta, b.pagerank.state_dir)]
-    spark.createDataFrame(report, "rounds int, last_delta double, state_dir string").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/report")
+    with next_version(spark, place(spark, folder, "rank-table")) as out:
+        b.doc_ranks.orderBy(F.desc("rank"), F.asc("doc_id")).write.parquet(f"{out}/ranks")
+        report = [(b.pagerank.rounds, b.pagerank.last_delta, b.pagerank.state_dir)]
+        spark.createDataFrame(report, "rounds int, last_delta double, state_dir string").write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/ranks")
 
 
@@ -314,7 +317,7 @@ def build_search_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_search_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the folder's catalog, load it back and report each table's row count."""
-    root = work_dir(spark, "published-catalog")
+    root = place(spark, folder, "catalog")
     publish_catalog(dump_build(spark, folder).catalog, root)
     loaded = load_catalog(spark, root)
     counts = [
@@ -419,7 +422,7 @@ def search_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_edits(spark: SparkSession, folder: str) -> DataFrame:
-    key = (*_key(spark, folder), "edits")
+    key = (*_key(spark, folder, "page_edits"), "edits")
     if key not in _PARSED:
         parsed = edits.parse_edits(read_page_edits(spark, folder))
         _PARSED[key] = stage(parsed.drop("xml"), work_dir(spark, "parsed-edits"))
@@ -427,18 +430,16 @@ def _parsed_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _edited_pages(spark: SparkSession, folder: str) -> DataFrame:
-    key = (*_key(spark, folder), "edited-pages")
+    key = (*_key(spark, folder, "page_dump", "page_edits"), "edited-pages")
     if key not in _PARSED:
         merged = edits.apply_page_edits(parsed_dump(spark, folder), _parsed_edits(spark, folder))
-        _PARSED[key] = stage(merged, work_dir(spark, "edited-pages"))
+        _PARSED[key] = replace_table(merged, place(spark, folder, "edited-pages"))
     return _PARSED[key]
 
 
 def apply_page_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """The current pages table (staged) after merging the edit feed; malformed edits are quarantined."""
-    edits.malformed_edits(_parsed_edits(spark, folder)).write.mode("overwrite").parquet(
-        work_dir(spark, "edit-quarantine")
-    )
+    """The current pages table after merging the edit feed; malformed edits are quarantined."""
+    replace_table(edits.malformed_edits(_parsed_edits(spark, folder)), place(spark, folder, "edit-quarantine"))
     return _edited_pages(spark, folder).select(*edits.PAGE_COLUMNS)
 
 
@@ -450,16 +451,15 @@ def reindex_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     docs = edits.edited_documents(_edited_pages(spark, folder))
     flat = index.postings(docs)
     nested = index.inverted_index(flat, index.term_stats(flat, corpus.n_docs_of(docs)))
-    return stage(nested, work_dir(spark, "edited-index"))
+    return replace_table(nested, place(spark, folder, "edited-index"))
 
 
 def rank_pages_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     docs = edits.edited_documents(_edited_pages(spark, folder))
-    b = build_from_pages(docs, work_dir(spark, "edited-rank"), with_index=False)
-    root = work_dir(spark, "edited-rank-table")
+    state = place(spark, folder, "edited-pagerank-rounds")
+    b = build_from_pages(docs, work_dir(spark, "edited-rank"), with_index=False, state_dir=state)
     ranks = b.pagerank.ranks.select(F.col("node").alias("title"), "rank")
-    ranks.orderBy(F.desc("rank"), F.asc("title")).write.mode("overwrite").parquet(root)
-    return spark.read.parquet(root)
+    return replace_table(ranks.orderBy(F.desc("rank"), F.asc("title")), place(spark, folder, "edited-rank-table"))
 
 
 # -- legacy exports ----------------------------------------------------------
@@ -471,25 +471,25 @@ def _legacy(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_legacy_documents(spark: SparkSession, folder: str) -> DataFrame:
     accepted, rejected = legacy.import_documents(_legacy(spark, folder))
-    rejected.write.mode("overwrite").parquet(work_dir(spark, "legacy-documents-quarantine"))
+    replace_table(rejected, place(spark, folder, "legacy-documents-quarantine"))
     return accepted
 
 
 def import_legacy_titles(spark: SparkSession, folder: str) -> DataFrame:
     accepted, rejected = legacy.import_titles(_legacy(spark, folder))
-    rejected.write.mode("overwrite").parquet(work_dir(spark, "legacy-titles-quarantine"))
+    replace_table(rejected, place(spark, folder, "legacy-titles-quarantine"))
     return accepted
 
 
 def import_legacy_ranks(spark: SparkSession, folder: str) -> DataFrame:
     accepted, rejected = legacy.import_ranks(_legacy(spark, folder))
-    rejected.write.mode("overwrite").parquet(work_dir(spark, "legacy-ranks-quarantine"))
+    replace_table(rejected, place(spark, folder, "legacy-ranks-quarantine"))
     return accepted
 
 
 def import_legacy_index(spark: SparkSession, folder: str) -> DataFrame:
     accepted, rejected = legacy.import_index(_legacy(spark, folder))
-    rejected.write.mode("overwrite").parquet(work_dir(spark, "legacy-index-quarantine"))
+    replace_table(rejected, place(spark, folder, "legacy-index-quarantine"))
     return accepted
 
 
@@ -499,8 +499,8 @@ def legacy_export_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_document_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the document store as id-TAB-text files and return the written lines."""
-    out = work_dir(spark, "export-raw")
-    legacy.write_lines(legacy.document_lines(dump_build(spark, folder).docs), out)
+    with next_version(spark, place(spark, folder, "export-raw")) as out:
+        legacy.write_lines(legacy.document_lines(dump_build(spark, folder).docs), out)
     return spark.read.text(out).select(
         F.substring_index("value", "\t", 1).cast("bigint").alias("doc_id"), F.col("value").alias("line")
     )
@@ -508,19 +508,19 @@ def export_document_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_title_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Write both title layouts (and the refused titles) and return the written rows."""
-    out = work_dir(spark, "export-titles")
     lines, refused = legacy.title_lines(dump_build(spark, folder).titles)
-    written = stage(lines, f"{out}/rows")
-    legacy.write_lines(written, f"{out}/map", "map_line")
-    legacy.write_lines(written, f"{out}/id-title-map", "id_title_line")
-    refused.write.mode("overwrite").parquet(f"{out}/refused")
+    with next_version(spark, place(spark, folder, "export-titles")) as out:
+        written = stage(lines, f"{out}/rows")
+        legacy.write_lines(written, f"{out}/map", "map_line")
+        legacy.write_lines(written, f"{out}/id-title-map", "id_title_line")
+        refused.write.parquet(f"{out}/refused")
     return written
 
 
 def export_rank_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rank table as id-TAB-score files and return the written lines."""
-    out = work_dir(spark, "export-rank")
-    legacy.write_lines(legacy.rank_lines(dump_build(spark, folder).doc_ranks), out)
+    with next_version(spark, place(spark, folder, "export-rank")) as out:
+        legacy.write_lines(legacy.rank_lines(dump_build(spark, folder).doc_ranks), out)
     return spark.read.text(out).select(
         F.substring_index("value", "\t", 1).cast("bigint").alias("doc_id"), F.col("value").alias("line")
     )
@@ -528,8 +528,8 @@ def export_rank_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_index_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the inverted index as term-TAB-idf-TAB-postings files and return the written lines."""
-    out = work_dir(spark, "export-index")
-    legacy.write_lines(legacy.index_lines(index_documents(spark, folder)), out)
+    with next_version(spark, place(spark, folder, "export-index")) as out:
+        legacy.write_lines(legacy.index_lines(index_documents(spark, folder)), out)
     return spark.read.text(out).select(
         F.substring_index("value", "\t", 1).alias("term"), F.col("value").alias("line")
     )
@@ -539,11 +539,11 @@ def export_index_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.vocabulary_size(dump_build(spark, folder).postings)
+    return sketches.vocabulary_size(index.document_terms(_pages(spark, folder)))
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.top_terms(dump_build(spark, folder).postings)
+    return sketches.top_terms(index.document_terms(_pages(spark, folder)))
 
 
 def approx_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -560,7 +560,7 @@ def approx_popular_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_term_df_sketch(spark: SparkSession, folder: str) -> DataFrame:
     b = dump_build(spark, folder)
-    return sketches.term_df_sketch(b.postings, b.n_docs)
+    return sketches.term_df_sketch(index.document_terms(b.pages), b.n_docs)
 
 
 # -- learning from clicks ----------------------------------------------------

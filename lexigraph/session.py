@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     # Let AQE turn a sort-merge join into a shuffled hash join when every
     # build-side partition is measured below this size: no sort of the big side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Checkpoints go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

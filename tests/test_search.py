@@ -101,12 +101,13 @@ def test_missing_rank_counts_zero(spark, golden_build):
 
 
 def test_publish_switches_whole_catalog(spark, golden_build, tmp_path):
-    from lexigraph.plans.catalog import current_build, load_catalog, publish_catalog
+    from lexigraph.plans.catalog import load_catalog, publish_catalog
+    from lexigraph.storage import current_version
 
     root = str(tmp_path / "served")
     first = publish_catalog(golden_build.catalog, root)
     second = publish_catalog(golden_build.catalog, root)
-    assert first != second and current_build(spark, root) == second
+    assert first != second and current_version(spark, root) == second
     cat = load_catalog(spark, root)
     assert cat.postings.count() == 23 and cat.doc_ranks.count() == 5
     assert [r.doc_id for r in cat.doc_ranks.collect()] == [0, 1, 2, 3, 4]
