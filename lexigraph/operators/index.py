@@ -56,17 +56,18 @@ def term_stats(postings_df: DataFrame, n_docs: Column | int) -> DataFrame:
     )
 
 
-def inverted_index(postings_df: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per term: df, idf and the whole posting list in ascending doc_id.
+def inverted_index(postings_df: DataFrame, terms: DataFrame, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per term: df, idf and the whole posting list, ordered by the columns ``order``.
 
     This nested layout exists for export; search reads the flat postings. A
     term's row holds one entry per document containing it, so the commonest
     terms make rows that grow with the corpus.
     """
     nested = postings_df.groupBy("term").agg(
-        F.sort_array(F.collect_list(F.struct("doc_id", "tf", "offsets"))).alias("postings")
+        F.sort_array(F.collect_list(F.struct(*order, "tf", "offsets"))).alias("postings")
     )
-    return terms.join(nested, "term").select("term", "df", "idf", "postings")
+    kept = F.transform("postings", lambda p: F.struct(p["doc_id"].alias("doc_id"), p["tf"].alias("tf"), p["offsets"].alias("offsets")))
+    return terms.join(nested, "term").select("term", "df", "idf", kept.alias("postings"))
 
 
 def index_documents(docs: DataFrame, n_docs: Column | int | None = None) -> DataFrame:

@@ -258,15 +258,15 @@ class SignatureSearch:
     def _cut(self, offset: str = "offset") -> F.Column:
         """Code points of ``text`` in [max(0, o - radius), min(n_chars - 1, o + radius))."""
         lo = F.greatest(F.lit(0), F.col(offset) - self.radius)
-        hi = F.least(F.col("n_chars") - 1, F.col(offset) + self.radius)
+        hi = F.least(F.col("n_chars") - 1 - self.radius, F.col(offset)) + self.radius
         return F.col("text").substr(lo + 1, F.greatest(hi - lo, F.lit(0)))
 
     @cached_property
     def snippets(self) -> DataFrame:
-        """(sig_id, doc_id, snippet_no, snippet): text around each chosen occurrence."""
+        """(sig_id, doc_id, snippet_no, snippet): text around each chosen occurrence, where the text is stored."""
         # The length is taken once per document, on the document side of the join.
         texts = self.docs.select("doc_id", "text", F.char_length("text").alias("n_chars"))
-        return self.snippet_offsets.join(texts, "doc_id", "left").select(
+        return self.snippet_offsets.join(texts, "doc_id").select(
             "sig_id", "doc_id", "snippet_no", self._cut().alias("snippet")
         )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import corpus, graph, index
 from lexigraph.session import work_dir
+from lexigraph.sources import legacy
 from lexigraph.storage import current_version, next_version
 
 TABLES = ("docs", "titles", "postings", "terms", "doc_ranks")
@@ -130,6 +131,82 @@ def load_catalog(spark: SparkSession, root: str) -> Catalog:
     return Catalog(*(spark.read.parquet(f"{folder}/{name}") for name in TABLES))
 
 
+def catalog_of_exports(lines: DataFrame, folder: str) -> tuple[Catalog, DataFrame]:
+    """A catalog from the text exports of an older build, and the lines that its layouts reject.
+
+    Of repeated documents, titles, ranks, idf values and postings the last line counts, so
+    an export delivered twice gives the same catalog. ``folder`` takes the parsed postings.
+    """
+    documents, bad_documents = legacy.import_documents(lines)
+    titles, bad_titles = legacy.import_titles(lines)
+    ranks, bad_ranks = legacy.import_ranks(lines)
+    index_rows, bad_index = legacy.import_index(lines)
+    segments = stage(index_rows, f"{folder}/segments")
+    titles = legacy.last_lines(titles.filter(F.col("dataset") == "id-title-map")).select("doc_id", "title")
+    last = F.max_by(F.struct("tf", "offsets"), F.struct("line_id", "segment_no"))
+    postings = stage(
+        segments.groupBy("term", "doc_id").agg(last.alias("p")).select(
+            "term", "doc_id", F.size("p.offsets").cast("bigint").alias("term_count"), "p.tf",
+            F.array_sort("p.offsets").alias("offsets"),
+        ),
+        f"{folder}/postings",
+    )
+    terms = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")).join(
+        segments.groupBy("term").agg(F.max_by("idf", "line_id").alias("idf")), "term"
+    )
+    catalog = Catalog(
+        legacy.last_lines(documents).select("doc_id", "text"), titles, postings, terms,
+        legacy.last_lines(ranks).join(titles, "doc_id", "left").select("doc_id", "title", "rank"),
+    )
+    return catalog, bad_documents.union(bad_titles).union(bad_ranks).union(bad_index)
+
+
+#: Ranks closer than this share of the larger one count as equal.
+RANK_TOLERANCE = 1e-6
+
+
+def catalog_changes(served: Catalog, new: Catalog) -> DataFrame:
+    """(part, title, term, change, old_value, new_value): every item that differs between two catalogs.
+
+    Pages are matched by title, which must be unique in each catalog. The parts are
+    ``document`` (the text, valued by its length), ``term`` (df), ``posting`` (tf and
+    offsets, valued by tf) and ``rank``.
+    """
+    none = F.lit("")
+
+    def items(catalog: Catalog) -> dict[str, DataFrame]:
+        def rows(df: DataFrame, title, term, value, content) -> DataFrame:
+            return df.select(title.alias("title"), term.alias("term"), value.cast("double").alias("value"), content.alias("content"))
+
+        title, term = F.col("title"), F.col("term")
+        return {
+            "document": rows(
+                catalog.docs.join(catalog.titles, "doc_id"), title, none, F.char_length("text"), F.sha2("text", 256)
+            ),
+            "term": rows(catalog.terms, none, term, F.col("df"), F.col("df")),
+            "posting": rows(
+                catalog.postings.join(catalog.titles, "doc_id"), title, term, F.col("tf"), F.struct("tf", "offsets")
+            ),
+            "rank": rows(catalog.doc_ranks, title, none, F.col("rank"), F.col("rank")),
+        }
+
+    old_items, new_items = items(served), items(new)
+    old, now = F.col("old_value"), F.col("new_value")
+    parts = []
+    for part, before in old_items.items():
+        both = before.withColumnsRenamed({"value": "old_value", "content": "old"}).join(
+            new_items[part].withColumnsRenamed({"value": "new_value", "content": "new"}), ["title", "term"], "full"
+        )
+        if part == "rank":
+            differs = F.abs(old - now) > RANK_TOLERANCE * F.greatest(old, now)
+        else:
+            differs = F.col("old") != F.col("new")
+        change = F.when(old.isNull(), "added").when(now.isNull(), "removed").when(differs, "changed")
+        parts.append(both.select(F.lit(part).alias("part"), "title", "term", change.alias("change"), "old_value", "new_value"))
+    changes = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+    return changes.filter(F.col("change").isNotNull())
+
+
 def catalog_statistics(build) -> DataFrame:
     """One row summarising a build: documents, tokens, terms, postings, links, edges and graph shape.
 

@@ -16,13 +16,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import corpus, edits, graph, index, learning, logs, sketches
+from lexigraph.operators import corpus, edits, graph, index, learning, logs, redirects, sketches, suggest
 from lexigraph.operators.search import SignatureSearch, query_term_hits, query_terms
 from lexigraph.functions.text import collapse_whitespace
 from lexigraph.plans.catalog import (
     Catalog,
     build_catalog,
     build_from_pages,
+    catalog_changes,
+    catalog_of_exports,
     catalog_statistics,
     load_catalog,
     publish_catalog,
@@ -295,6 +297,16 @@ def title_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return graph.look_up_titles(requests, b.titles, b.doc_ranks)
 
 
+def title_completions(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-ranked titles for everything a user may have typed so far."""
+    return suggest.title_completions(dump_build(spark, folder).pagerank.ranks.withColumnRenamed("node", "title"))
+
+
+def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every redirect page of the dump leads."""
+    return redirects.resolve_redirects(_pages(spark, folder))
+
+
 def wanted_pages(spark: SparkSession, folder: str) -> DataFrame:
     b = dump_build(spark, folder)
     return graph.wanted_pages(b.links, b.titles)
@@ -403,6 +415,20 @@ def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
     return logs.zero_result_queries(search_log_of(spark, folder), searcher(spark, folder).query_status())
 
 
+def correct_failed_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """A corrected wording for every query that failed on an unknown word, and how many pages it finds."""
+    b = dump_build(spark, folder)
+    failed = zero_result_queries(spark, folder).filter(F.col("status") == "unknown_term")
+    failed = stage(failed.select("normalized_query", "n_requests"), work_dir(spark, "failed-queries"))
+    corrected = stage(suggest.corrected_queries(failed, b.terms), work_dir(spark, "corrected-queries"))
+    found = SignatureSearch(
+        corrected, b.postings, b.terms, id_col="normalized_query", query_col="corrected_query"
+    ).query_status()
+    return failed.join(corrected, "normalized_query").join(found, "normalized_query").select(
+        "normalized_query", "n_requests", "corrected_query", "n_matches"
+    )
+
+
 def unknown_query_terms(spark: SparkSession, folder: str) -> DataFrame:
     log = search_log_of(spark, folder)
     return logs.unknown_query_terms(query_terms(log), dump_build(spark, folder).terms, log)
@@ -448,10 +474,7 @@ def frequently_edited_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reindex_after_edits(spark: SparkSession, folder: str) -> DataFrame:
-    docs = edits.edited_documents(_edited_pages(spark, folder))
-    flat = index.postings(docs)
-    nested = index.inverted_index(flat, index.term_stats(flat, corpus.n_docs_of(docs)))
-    return replace_table(nested, place(spark, folder, "edited-index"))
+    return replace_table(edits.edited_index(_edited_pages(spark, folder)), place(spark, folder, "edited-index"))
 
 
 def rank_pages_after_edits(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,6 +485,20 @@ def rank_pages_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(ranks.orderBy(F.desc("rank"), F.asc("title")), place(spark, folder, "edited-rank-table"))
 
 
+def catalog_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes for search when the edit feed is applied: the catalogs without and with it, compared."""
+
+    def published(pages: DataFrame, name: str) -> Catalog:
+        base = work_dir(spark, name)
+        numbered = pages.select(F.monotonically_increasing_id().alias("doc_id"), "title", "text", "all_text")
+        root = place(spark, folder, name)
+        publish_catalog(build_from_pages(stage(numbered, f"{base}/pages"), base).catalog, root)
+        return load_catalog(spark, root)
+
+    served = published(edits.latest_per_title(edits.dump_candidates(parsed_dump(spark, folder))), "catalog-before-edits")
+    return catalog_changes(served, published(_edited_pages(spark, folder), "catalog-after-edits"))
+
+
 # -- legacy exports ----------------------------------------------------------
 
 
@@ -535,6 +572,19 @@ def export_index_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def search_legacy_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the logged queries from an older build's text exports, published as a catalog of their own."""
+    catalog, rejected = catalog_of_exports(_legacy(spark, folder), work_dir(spark, "legacy-catalog"))
+    replace_table(rejected, place(spark, folder, "legacy-catalog-quarantine"))
+    root = place(spark, folder, "legacy-catalog")
+    publish_catalog(catalog, root)
+    cat = load_catalog(spark, root)
+    queries = search_log_of(spark, folder).select("query_id", "query")
+    return SignatureSearch(
+        queries, cat.postings, cat.terms, doc_ranks=cat.doc_ranks, titles=cat.titles, docs=cat.docs
+    ).search()
+
+
 # -- estimates ---------------------------------------------------------------
 
 
