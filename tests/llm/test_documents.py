@@ -56,6 +56,18 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_different_texts_without_an_id_of_their_own_are_kept(spark):
+    rng = random.Random(11)
+    texts = [sentence(rng, 40) for _ in range(6)]
+    rows = [(None, t) for t in texts[:3]] + [(7, t) for t in texts[3:]] + [(None, texts[0]), (7, texts[3]), (8, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = near_duplicates.keep_one_of_each_class(docs).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert [r.doc_id for r in kept if r.text == texts[4]] == [7]
+    classes = near_duplicates.near_duplicate_classes(docs).collect()
+    assert Counter((r.doc_id, r.class_id) for r in classes) == {(None, None): 4, (7, 7): 4, (8, 7): 1}
+
+
 def _quality(text):
     w, lines = words(text), [x for x in (text or "").split("\n") if words(x)]
     grams = Counter(tuple(w[i : i + 8]) for i in range(len(w) - 7))
