@@ -56,6 +56,20 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_copies_around_a_shared_passage_are_linked(spark):
+    rng = random.Random(12)
+    passage = sentence(rng, 240)
+    texts = []
+    for _ in range(150):
+        own = sentence(rng, 60).split()
+        copy = ["zz" if i % 11 == 5 and i < 50 else w for i, w in enumerate(own)]
+        texts += [" ".join([passage, *own]), " ".join([passage, *copy])]
+    others = [sentence(rng, 6) for _ in range(6500)]  # so many that the passage is not common
+    docs = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [found[i] for i in range(300)] == [i - i % 2 for i in range(300)]
+
+
 def test_different_texts_without_an_id_of_their_own_are_kept(spark):
     rng = random.Random(11)
     texts = [sentence(rng, 40) for _ in range(6)]
