@@ -25,8 +25,27 @@ from lexigraph.session import work_dir
 #: Rules as ``host/path`` and what they decide. A rule holds for its host and all
 #: subdomains, for paths that start with its path; the longest rule that fits wins.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Sites whose pages are blocked where no rule decides.
-BLOCKED_SITES = ("cheap-pills.example.com/", "spam-farm.example.org/")
+#: Gambling, advert, adult, pharmacy and spam sites, blocked where no rule decides: names that
+#: block every host with such a label, under any top-level domain, and ``host/path`` entries.
+BLOCKED_SITES = tuple((
+    # gambling
+    "casino-win free-bets bet365 betfair betway bwin 888casino 888poker pokerstars partypoker williamhill ladbrokes "
+    "unibet draftkings fanduel betmgm 1xbet stake-casino leovegas casumo mrgreen paddypower pinnacle-bet betsson "
+    "bovada ignitioncasino slotomania online-casino casino/ bet/ poker/ "
+    # adverts and tracking
+    "ads-track doubleclick googlesyndication googleadservices adnxs adsrvr taboola outbrain criteo pubmatic "
+    "rubiconproject openx casalemedia smartadserver adform popads popcash propellerads exoclick adcash revcontent "
+    "mgid scorecardresearch quantserve zedo adroll amazon-adsystem.com/ ads.yahoo.com/ "
+    # adult
+    "adult-x pornhub xvideos xnxx xhamster redtube youporn tube8 spankbang chaturbate livejasmin stripchat brazzers "
+    "onlyfans adultfriendfinder bongacams cam4 eporner beeg motherless xxx/ porn/ adult/ sex/ "
+    # pharmacies
+    "cheap-pills canadian-pharmacy cheap-viagra buy-viagra buy-cialis cheap-meds online-pharmacy rx-pills "
+    "discount-pills viagra cialis "
+    # spam
+    "spam-farm link-farm buy-backlinks free-backlinks seo-backlinks cheap-replica replica-watches semalt "
+    "buttons-for-website free-share-buttons best-seo-offer"
+).split())
 
 
 class DigestArray:
@@ -94,13 +113,14 @@ def judge(pages: DataFrame, rules: dict[str, str], blocked: Iterable[str], url_c
     with A-Z lower-cased; the path follows, up to ``?``, ``#`` or the end. Both are empty
     for a null URL or one without ``://``. ``rule`` is the longest entry of ``rules`` that
     fits, or null; ``verdict`` is what that rule says, else ``block`` for a page under an
-    entry of ``blocked``, else ``allow``. Added columns replace columns of the same name.
+    entry of ``blocked``, else ``allow``. An entry of ``blocked`` without a slash is a name
+    and covers every host that has it between its dots. Added columns replace columns of the same name.
     """
     blocked = list(blocked)
     spark = pages.sparkSession
     rule_file, blocked_file = share(spark, rules), share(spark, blocked)
     rule_lengths = sorted({len(r) - r.index("/") for r in rules}, reverse=True)
-    blocked_lengths = sorted({len(b) - b.index("/") for b in blocked}, reverse=True)
+    blocked_lengths = sorted({len(b) - b.index("/") for b in blocked if "/" in b}, reverse=True)
 
     parts = F.regexp_extract(F.coalesce(F.col(f"`{url_col}`"), F.lit("")), r"(?s)^.*?://(.*)$", 1)
     host = F.regexp_extract(parts, r"(?s)^[^/?#]*", 0)
@@ -127,7 +147,10 @@ def judge(pages: DataFrame, rules: dict[str, str], blocked: Iterable[str], url_c
         for batch in batches:
             hosts, paths = batch.column("host").to_pylist(), batch.column("path").to_pylist()
             fitting = best(hosts, paths, ruled, rule_lengths)
-            spam = best(hosts, paths, listed, blocked_lengths)
+            sites = best(hosts, paths, listed, blocked_lengths)
+            labels = sorted({label for host in hosts for label in host.split(".") if label})
+            names = {labels[k] for k in np.flatnonzero(listed.find([label.encode() for label in labels]))}
+            spam = [s or not names.isdisjoint(h.split(".")) for h, s in zip(hosts, sites, strict=True)]
             verdicts = [rules[r] if r else "block" if s else "allow" for r, s in zip(fitting, spam, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(fitting, pa.string()), pa.array(verdicts, pa.string())],

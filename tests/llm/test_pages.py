@@ -45,6 +45,17 @@ def test_url_verdicts(spark):
     assert url_filter.judge(pages.limit(0), {}, []).count() == 0
 
 
+def test_unwanted_sites_are_blocked_under_any_domain(spark):
+    cases = {
+        "https://m.casino-win.example.com/a": "block", "https://spam-farm.example.com": "block",
+        "https://www.bet365.com/": "block", "https://ad.doubleclick.net/x": "block", "https://some.site.xxx/": "block",
+        "https://casino-winter.example.com/": "allow", "https://example.com/casino-win": "allow",
+    }
+    pages = spark.createDataFrame([(url,) for url in cases], "url string")
+    judged = url_filter.judge(pages, url_filter.RULES, url_filter.BLOCKED_SITES).collect()
+    assert {r.url: r.verdict for r in judged} == cases
+
+
 def test_collisions_are_confirmed(tmp_path, monkeypatch):
     monkeypatch.setattr(url_filter.xxhash, "xxh64_intdigest", lambda e: len(e))
     path = tmp_path / "list"
