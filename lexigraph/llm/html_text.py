@@ -42,7 +42,7 @@ _DROPPED = frozenset(
     "canvas audio video map menu dialog".split()
 )
 _DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu".split())
-#: Words in a class or id that mark menus, adverts, notices, comments and the like.
+#: Words in a class or id that hint at menus, adverts, notices, comments and the like.
 _DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav|navbar|navigation|breadcrumbs?|"
     r"header|masthead|footer|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay|comments?|"
@@ -50,13 +50,16 @@ _DROPPED_NAMES = re.compile(
     r"toolbar|pagination|pager|skip|hidden)(?:$|[\s_-]|\d)",
     re.IGNORECASE,
 )
+#: Plain text up to this length is an advert or a notice rather than an article, if the page has one.
+_FEW_CHARS = 200
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "dropped", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.doubtful = False
         self.parts: list[_Element | str] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
@@ -64,23 +67,31 @@ class _Element:
 
 
 def _is_dropped(tag: str, attributes: dict[str, str | None], parent: _Element) -> bool:
-    """Whether an element's attributes, or its place, say that it is no part of an article."""
+    """Whether an element's role, visibility or place says that it is no part of an article."""
     if (attributes.get("role") or "").lower() in _DROPPED_ROLES:
         return True
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
     if re.search(r"display\s*:\s*none", attributes.get("style") or "", re.IGNORECASE):
         return True
+    return tag == "header" and not _in_article(parent)  # an article's own header holds its headline
+
+
+def _in_article(element: _Element | None) -> bool:
+    while element is not None and element.tag not in ("article", "main"):
+        element = element.parent
+    return element is not None
+
+
+def _is_doubtful(tag: str, attributes: dict[str, str | None], parent: _Element) -> bool:
+    """Whether an element's class or id hints that it is no part of an article."""
     if tag in ("html", "body", "main") or tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
         return False
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
     if tag == "article":
         return bool(re.search(r"\b(?:comment|reply)\b", names, re.IGNORECASE))
-    within = parent
-    while within is not None and within.tag not in ("article", "main"):
-        within = within.parent
     if tag == "header" or re.search(r"(?:^|[\s_-])header(?:$|[\s_-])", names, re.IGNORECASE):
-        return within is None  # an article's own header holds its headline
+        return not _in_article(parent)
     return bool(_DROPPED_NAMES.search(names))
 
 
@@ -114,6 +125,7 @@ class _Tree(HTMLParser):
             (tag == "header" or bool(attrs) and tag != "a") and _is_dropped(tag, dict(attrs), self.open)
         )
         element = _Element(tag, self.open, dropped)
+        element.doubtful = bool(attrs) and tag != "a" and not dropped and _is_doubtful(tag, dict(attrs), self.open)
         self.open.parts.append(element)
         self.elements.append(element)
         if tag not in _VOID:
@@ -132,6 +144,31 @@ class _Tree(HTMLParser):
         self.open.parts.append(data)
 
 
+def _drop_doubtful(elements: list[_Element]) -> None:
+    """Drop what its names hint at, unless it holds an article, a main element or most of the page's plain text.
+
+    Beside an article, a few words are dropped even if the article is shorter still.
+    """
+    if not any(e.doubtful for e in elements):
+        return
+    plain, holds = dict.fromkeys(elements, 0), set()
+    for element in reversed(elements):
+        if element.dropped or element.tag == "a":
+            continue
+        plain[element] += sum(len(p.strip()) for p in element.parts if isinstance(p, str))
+        if element.parent is not None:
+            plain[element.parent] += plain[element]
+            if element in holds or element.tag in ("article", "main") and not element.doubtful:
+                holds.add(element.parent)
+    page = elements[0]
+    least = max(plain[page] / 2, _FEW_CHARS if page in holds else 0)
+    for element in elements:
+        if element.parent is not None and element.parent.dropped:
+            element.dropped = True
+        elif element.doubtful and element not in holds and plain[element] <= least:
+            element.dropped = True
+
+
 def _measure(elements: list[_Element]) -> None:
     """Fill in densities and the sums of the children's densities; ``elements`` lists parents first."""
     for element in reversed(elements):
@@ -217,6 +254,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _drop_doubtful(tree.elements)
     _measure(tree.elements)
     return "\n\n".join(block for part in _content(tree.elements) for block in _blocks(part))
 

@@ -19,6 +19,14 @@ def test_main_text(around):
     assert html_text.main_text(around.format(ARTICLE)) == "Tea & time\n\nWater boils at sea level, slowly.\n\nShort."
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='site has-sidebar'><article>{}</article><div class='sidebar'>More</div></div>",
+    "<div id='content' class='no-sidebar'>{}</div><div class='ad'>Buy now</div>",
+])
+def test_layout_names_drop_no_article(around):
+    assert html_text.main_text(around.format(ARTICLE)) == "Tea & time\n\nWater boils at sea level, slowly.\n\nShort."
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "<p>", "c"), (4, "just text", "d")], "page_id long, html string, text string")
     assert [tuple(r) for r in html_text.extracted(pages).orderBy("page_id").collect()] == [
