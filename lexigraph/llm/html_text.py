@@ -199,14 +199,10 @@ def _measure(elements: list[_Element]) -> None:
 
 def _content(elements: list[_Element]) -> list[_Element]:
     """The parts of the page that form its article, in page order."""
-    best = max((e for e in elements if not e.dropped), key=lambda e: e.total)
+    best = max((e for e in elements if not e.dropped), key=lambda e: (e.total, e.tag in ("article", "main")))
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    for kind in ("article", "main"):
-        for element in path:
-            if element.tag == kind:  # the author has marked where the article begins and ends
-                return [element]
     threshold = min(e.density for e in path)
     parts = [best]
     for inner, outer in zip(path, path[1:], strict=False):

@@ -27,6 +27,13 @@ def test_layout_names_drop_no_article(around):
     assert html_text.main_text(around.format(ARTICLE)) == "Tea & time\n\nWater boils at sea level, slowly.\n\nShort."
 
 
+def test_every_article_section_is_kept():
+    part = "<article><h2>{0}</h2><p>{0} water boils at sea level, and slowly so.</p><p>It takes {0} minutes.</p></article>"
+    links = "<ul>" + "<li><a href='/x'>Elsewhere</a></li>" * 9 + "</ul>"
+    text = html_text.main_text(f"<body><main>{part.format('One')}{part.format('Two')}{links}</main></body>")
+    assert "One water" in text and "Two water" in text and "Elsewhere" not in text
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "<p>", "c"), (4, "just text", "d")], "page_id long, html string, text string")
     assert [tuple(r) for r in html_text.extracted(pages).orderBy("page_id").collect()] == [
