@@ -1,8 +1,9 @@
 """Licence notices in documents.
 
-Lines and paragraphs are compared with licence templates by the Dice
-coefficient over their word bigrams. A passage can only reach the required similarity if
-its number of bigrams is near the template's, so most text is passed over on its length.
+Lines, paragraphs and passages within them are compared with licence templates by the Dice
+coefficient over their word bigrams. A line or paragraph can only reach the required
+similarity if its number of bigrams is near the template's. Other passages are compared
+only where they hold a bigram that no similar passage can do without.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ _PARAGRAPHS = re.compile(r"\n[ \t\r]*\n")
 
 
 def words_of(text: str) -> list[str]:
-    return _WORDS.findall(text.lower())
+    return [w.lower() for w in _WORDS.findall(text)]
 
 
 def bigrams(words: list[str]) -> Counter:
@@ -86,13 +87,48 @@ class Templates:
         self.similarity = similarity
         #: Templates that a passage with so many bigrams can be similar enough to.
         self.by_size: dict[int, list[tuple[str, Counter]]] = {}
+        #: Template words, and by bigram the templates it leads to and its place in them.
+        self.texts: list[tuple[str, int, Counter]] = []
+        self.anchors: dict[tuple[str, str], list[tuple[int, int]]] = {}
         for name, texts in templates.items():
+            for words in map(words_of, texts):
+                self._anchor(name, words)
             for grams in (bigrams(words_of(t)) for t in texts):
                 own = grams.total()
                 for size in range(1, int(own * (2 - similarity) / similarity) + 2):
                     if 2 * min(size, own) >= similarity * (size + own):
                         self.by_size.setdefault(size, []).append((name, grams))
 
+    def _anchor(self, name: str, words: list[str]) -> None:
+        """Note the template's longest bigrams, one more than a similar passage can lack."""
+        lacking = int((len(words) + 1) * (2 - 2 * self.similarity) / (2 - self.similarity))
+        inner = sorted(enumerate(zip(words, words[1:], strict=False)), key=lambda g: -min(map(len, g[1])))
+        for place, gram in inner[: lacking + 1]:
+            self.anchors.setdefault(gram, []).append((len(self.texts), place))
+        self.texts.append((name, len(words), bigrams(words)))
+
+    def _passages(self, text: str, words: list[str], taken: list[tuple]) -> Iterator[tuple]:
+        """Notices within longer lines or across lines, outside the word ranges of ``taken``, the most similar first."""
+        starts = {
+            (template, max(i - place, 0))
+            for i, gram in enumerate(zip(words, words[1:], strict=False)) if gram in self.anchors
+            for template, place in self.anchors[gram]
+        }
+        near = []
+        for template, start in starts:
+            name, n, grams = self.texts[template]
+            end = min(start + n, len(words))
+            if all(end <= t[0] or start >= t[1] for t in taken):
+                alike = dice(bigrams(words[start:end]), grams)
+                if alike >= self.similarity:
+                    near.append((-alike, -n, name, start, end))
+        spans = [m.span() for m in _WORDS.finditer(text)] if near else []
+        used: list[tuple[int, int]] = []
+        for alike, _, name, start, end in sorted(near):
+            if all(end <= u[0] or start >= u[1] for u in used):
+                used.append((start, end))
+                yield start, end, name, -alike, text[spans[start][0] : spans[end - 1][1]]
+
     def match(self, words: list[str]) -> tuple[str, float] | None:
         """The most similar licence, the first by name among equals."""
         candidates = self.by_size.get(len(words) + 1)
@@ -105,16 +141,21 @@ class Templates:
 
     def scan(self, text: str) -> list[tuple[str, float, str]]:
         """Licence, similarity and wording of every notice in ``text``, in text order."""
-        found = []
+        found, seen = [], []
         for paragraph in _PARAGRAPHS.split(text):
             lines = [(line, words_of(line)) for line in paragraph.split("\n")]
-            if match := self.match([w for _, words in lines for w in words]):
-                found.append((*match, paragraph.strip()))
+            first = len(seen)
+            whole = [w for _, words in lines for w in words]
+            seen += whole
+            if match := self.match(whole):
+                found.append((first, len(seen), *match, paragraph.strip()))
                 continue
             for line, words in lines if len(lines) > 1 else []:
                 if match := self.match(words):
-                    found.append((*match, line.strip()))
-        return found
+                    found.append((first, first + len(words), *match, line.strip()))
+                first += len(words)
+        found += self._passages(text, seen, found)
+        return [notice[2:] for notice in sorted(found)]
 
 
 def scanned(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -222,6 +222,17 @@ def test_packing_places_everything_once(odd_docs, no_docs):
     assert packing.packed(no_docs).count() == 0
 
 
+def test_license_notices_within_longer_passages():
+    rng = random.Random(10)
+    templates = licenses.Templates(licenses.TEMPLATES, licenses.SIMILARITY)
+    inline = f"{sentence(rng, 20)}. Released under the MIT License. Contact us. {sentence(rng, 20)}"
+    assert templates.scan(inline) == [("MIT", 1.0, "Released under the MIT License")]
+    header = licenses.TEMPLATES["GPL-3.0"][1].split()
+    wrapped = "\n".join("# " + " ".join(header[i : i + 6]) for i in range(0, len(header), 6))
+    found = templates.scan(f"# {sentence(rng, 9)}\n{wrapped}\nimport os\n{sentence(rng, 90)}")
+    assert [n[0] for n in found] == ["GPL-3.0"]
+
+
 def test_license_notices(spark, odd_docs, no_docs):
     rng = random.Random(9)
     texts = [
