@@ -233,6 +233,13 @@ def test_license_notices_within_longer_passages():
     assert [n[0] for n in found] == ["GPL-3.0"]
 
 
+def test_license_headers_are_told_apart():
+    templates = licenses.Templates(licenses.TEMPLATES, licenses.SIMILARITY)
+    for name, texts in licenses.TEMPLATES.items():
+        for text in texts:
+            assert [n[0] for n in templates.scan(f"Some words before. {text} And after.")] == [name]
+
+
 def test_license_notices(spark, odd_docs, no_docs):
     rng = random.Random(9)
     texts = [
