@@ -27,7 +27,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 HOT_SHARE = 0.001
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame:
     """Add the columns of ``table`` to the rows with its ``key``; both are stored tables.
 
     ``table`` has one row per key and says in ``n`` how many rows have it. Rows with a very
@@ -35,5 +35,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     meet their key by a shuffle, in which no key is large.
     """
     hot = F.broadcast(table.where(F.col("n") > table.select(F.sum("n") * HOT_SHARE).scalar()))
-    rare = rows.join(hot.select(key), key, "left_anti").join(table, key)
+    key = [key] if isinstance(key, str) else key
+    rare = rows.join(hot.select(*key), key, "left_anti").join(table, key)
     return rows.join(hot, key).unionByName(rare).drop("n")
