@@ -127,3 +127,26 @@ def postings_batches(
     for batch in batches:
         for piece in _slices(batch, text_col):
             yield postings_of_batch(piece.column(id_col), piece.column(text_col))
+
+
+PLACES_SCHEMA = "term string, doc_id bigint, offsets array<int>, places array<int>"
+
+
+def places_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: for each document and term, its offsets and word numbers (from 0), in text order."""
+    for batch in batches:
+        for piece in _slices(batch, "text"):
+            tokens = token_table(piece.column("doc_id"), piece.column("text"))
+            rows = tokens.column("row").to_numpy()
+            number = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            grouped = tokens.append_column("place", pa.array(number.astype(np.int32))).group_by(
+                ["row", "doc_id", "term"], use_threads=False
+            ).aggregate([("offset", "list"), ("place", "list")])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    grouped.column("term").combine_chunks().cast(pa.string()), grouped.column("doc_id").combine_chunks(),
+                    grouped.column("offset_list").combine_chunks().cast(pa.list_(pa.int32())),
+                    grouped.column("place_list").combine_chunks().cast(pa.list_(pa.int32())),
+                ],
+                names=["term", "doc_id", "offsets", "places"],
+            )

@@ -202,11 +202,11 @@ def _write_trace(spark: SparkSession, state_dir: str, entry: dict) -> None:
 EDGES_PER_PARTITION = 2_000_000
 
 
-def _graph_digest(shares: DataFrame) -> tuple[int, str]:
-    """The number of edges, and a text that differs between graphs, whatever the order of their rows."""
-    edge = F.xxhash64("src", "dst", "share")
-    n, first, second = shares.agg(
-        F.count(F.lit(1)), F.coalesce(F.bit_xor(edge), F.lit(0)), F.coalesce(F.bit_xor(F.xxhash64(edge, "src")), F.lit(0))
+def _digest(rows: DataFrame, *columns: str) -> tuple[int, str]:
+    """The number of rows, and a text that differs between tables, whatever the order of their rows."""
+    row = F.xxhash64(*columns)
+    n, first, second = rows.agg(
+        F.count(F.lit(1)), F.coalesce(F.bit_xor(row), F.lit(0)), F.coalesce(F.bit_xor(F.xxhash64(row, columns[0])), F.lit(0))
     ).first()
     return n, f"{n}-{first & (2**64 - 1):016x}{second & (2**64 - 1):016x}"
 
@@ -244,8 +244,9 @@ def pagerank(
     shares = edges.join(node_ranks.select(F.col("node").alias("src"), "out_degree"), "src").select(
         "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")
     )
-    n_edges, digest = _graph_digest(shares)
-    state = f"{state}/{digest}-{node_ranks.count()}-{n_docs}-{damping}-{tol}-{max_iter}"
+    n_edges, edge_digest = _digest(shares, "src", "dst", "share")
+    _, node_digest = _digest(node_ranks, "node")  # pages without links stand in no edge
+    state = f"{state}/{edge_digest}-{node_digest}-{n_docs}-{damping}-{tol}-{max_iter}"
     n_parts = partitions or max(1, -(-n_edges // EDGES_PER_PARTITION))
     links = shares.repartition(n_parts, "src").sortWithinPartitions("src").checkpoint(eager=True)
 

@@ -142,3 +142,20 @@ def search_quality_daily(log: DataFrame, status: DataFrame, clicks: DataFrame) -
         F.count(F.when(clicked, 1)).alias("n_clicked"),
         F.avg(F.when(clicked, F.coalesce(1.0 / F.col("click_position"), F.lit(0.0)))).alias("mrr"),
     )
+
+
+def traffic_breakdown(log: DataFrame, status: DataFrame) -> DataFrame:
+    """Requests, sessions and clicked requests by day, client and status, with every subtotal and the total.
+
+    ``by_day``, ``by_client`` and ``by_status`` say what a row is split by, so a null client that
+    was logged differs from a subtotal over all clients. A session is reduced to one row per
+    combination before the subtotals are formed.
+    """
+    splits = ["day", "client", "status"]
+    per_session = log.withColumn("day", utc_day(F.col("issued_at"))).join(status.select("query_id", "status"), "query_id").groupBy(
+        *splits, "session_id"
+    ).agg(F.count(F.lit(1)).alias("n"), F.count("clicked_title").alias("clicked"))
+    return per_session.cube(*splits).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in splits],
+        F.sum("n").alias("n_requests"), F.countDistinct("session_id").alias("n_sessions"), F.sum("clicked").alias("n_clicked"),
+    ).select(*[f"by_{c}" for c in splits], *splits, "n_requests", "n_sessions", "n_clicked")

@@ -16,7 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import corpus, edits, graph, index, learning, logs, redirects, sketches, suggest
+from lexigraph.operators import (
+    corpus, edits, graph, index, learning, logs, phrases, redirects, related, sessions, sketches, suggest,
+)
 from lexigraph.operators.search import SignatureSearch, query_term_hits, query_terms
 from lexigraph.functions.text import collapse_whitespace
 from lexigraph.plans.catalog import (
@@ -33,6 +35,7 @@ from lexigraph.plans.catalog import (
 from lexigraph.session import work_dir
 from lexigraph.storage import input_digest, next_version, place, replace_table
 from lexigraph.sources import legacy
+from lexigraph.sources.dump_files import read_dump_files
 from lexigraph.sources.tables import (
     read_documents,
     read_legacy_exports,
@@ -171,6 +174,11 @@ def searcher(spark: SparkSession, folder: str) -> SignatureSearch:
 # -- corpus ------------------------------------------------------------------
 
 
+def land_dump_files(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Load the text files of a dump under ``path`` into the page table at ``root``, replacing what it held."""
+    return replace_table(read_dump_files(spark, path), root)
+
+
 def parse_pages(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.parse_pages(parsed_dump(spark, folder), parsed=True)
 
@@ -307,6 +315,11 @@ def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
     return redirects.resolve_redirects(_pages(spark, folder))
 
 
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every page, the ten pages most often linked together with it."""
+    return related.related_pages(dump_build(spark, folder).edges)
+
+
 def wanted_pages(spark: SparkSession, folder: str) -> DataFrame:
     b = dump_build(spark, folder)
     return graph.wanted_pages(b.links, b.titles)
@@ -391,6 +404,17 @@ def search_queries(spark: SparkSession, folder: str) -> DataFrame:
     return searcher(spark, folder).search()
 
 
+def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every logged query as a phrase: the best pages that hold its words side by side and in order."""
+    b, log = dump_build(spark, folder), logs.with_normalized(search_log_of(spark, folder))
+    asked = log.select("query_id", F.col("normalized_query").alias("phrase"))
+    places = stage(phrases.word_places(b.docs), work_dir(spark, "word-places"))
+    hits = phrases.phrase_hits(asked.select("phrase").distinct(), searcher(spark, folder), places)
+    return asked.join(hits.join(b.titles, "doc_id"), "phrase").select(
+        "query_id", "position", "doc_id", "title", "score", "n_occurrences", "first_offset"
+    )
+
+
 def query_status(spark: SparkSession, folder: str) -> DataFrame:
     return searcher(spark, folder).query_status()
 
@@ -444,6 +468,26 @@ def search_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     return logs.search_quality_daily(log, s.query_status(), logs.click_rank_evaluation(log, s.search()))
 
 
+def search_traffic_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Search traffic by day, client and outcome, with every subtotal."""
+    return logs.traffic_breakdown(search_log_of(spark, folder), searcher(spark, folder).query_status())
+
+
+def query_reformulations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which wording users turn to after a query that found nothing."""
+    return sessions.query_reformulations(search_log_of(spark, folder), searcher(spark, folder).query_status())
+
+
+def concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The greatest number of search sessions open at once, hour by hour."""
+    return sessions.concurrent_sessions(search_log_of(spark, folder))
+
+
+def clicked_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The page revision that was current when each clicked query was issued."""
+    return edits.clicked_revisions(search_log_of(spark, folder), parsed_dump(spark, folder), _parsed_edits(spark, folder))
+
+
 # -- edit feed ---------------------------------------------------------------
 
 

@@ -48,18 +48,3 @@ def read_legacy_exports(spark: SparkSession, folder: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
-
-def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a dump stored as plain text files, one XML page per line.
-
-    Text sources carry no line numbers, so each line gets a unique landing id
-    from ``monotonically_increasing_id`` over the scan and ``line_no`` is null.
-    """
-    from pyspark.sql import functions as F
-
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value").alias("xml"),
-    )
