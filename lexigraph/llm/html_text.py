@@ -2,15 +2,17 @@
 
 For every element of a page the density is its characters per tag, adjusted for links
 (Sun, Song and Liao, 2011). Running text is dense; menus and link lists are not. The
-element whose children's densities add up to the most holds the article. The smallest
-density on its path up to the body is the threshold at which neighbouring parts, such as
-further sections, still belong to it.
+element whose children's densities add up to the most lies in the article. From there the
+content is widened to the element that holds the whole article, with its headline, tables
+and lists. The smallest density on the path up to the body is the threshold at which
+neighbouring parts, such as further sections, still belong to it.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -55,11 +57,12 @@ _FEW_CHARS = 200
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "dropped", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "dropped", "doubtful", "in_article", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.doubtful = False
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
         self.parts: list[_Element | str] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
@@ -74,13 +77,7 @@ def _is_dropped(tag: str, attributes: dict[str, str | None], parent: _Element) -
         return True
     if re.search(r"display\s*:\s*none", attributes.get("style") or "", re.IGNORECASE):
         return True
-    return tag == "header" and not _in_article(parent)  # an article's own header holds its headline
-
-
-def _in_article(element: _Element | None) -> bool:
-    while element is not None and element.tag not in ("article", "main"):
-        element = element.parent
-    return element is not None
+    return tag == "header" and not parent.in_article  # an article's own header holds its headline
 
 
 def _is_doubtful(tag: str, attributes: dict[str, str | None], parent: _Element) -> bool:
@@ -91,7 +88,7 @@ def _is_doubtful(tag: str, attributes: dict[str, str | None], parent: _Element)
     if tag == "article":
         return bool(re.search(r"\b(?:comment|reply)\b", names, re.IGNORECASE))
     if tag == "header" or re.search(r"(?:^|[\s_-])header(?:$|[\s_-])", names, re.IGNORECASE):
-        return not _in_article(parent)
+        return not parent.in_article
     return bool(_DROPPED_NAMES.search(names))
 
 
@@ -102,15 +99,24 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = _Element("html", None, False)
         self.elements = [self.root]
+        self.n_open: Counter[str] = Counter()
 
     def updatepos(self, i, j):
         return j  # line numbers are of no use here, and counting them takes time
 
+    def _close(self, element: _Element) -> None:
+        """End an open element and all that is open in it."""
+        while self.open is not element.parent:
+            self.n_open[self.open.tag] -= 1
+            self.open = self.open.parent
+
     def _end(self, tags, scope) -> None:
+        if not any(self.n_open[tag] for tag in tags):
+            return
         element = self.open
         while element.parent is not None and element.tag not in scope:
             if element.tag in tags:
-                self.open = element.parent
+                self._close(element)
                 return
             element = element.parent
 
@@ -130,11 +136,12 @@ class _Tree(HTMLParser):
         self.elements.append(element)
         if tag not in _VOID:
             self.open = element
+            self.n_open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in _VOID and self.open.tag == tag and tag not in _BLOCKS:
-            self.open = self.open.parent
+            self._close(self.open)
 
     def handle_endtag(self, tag):
         if tag not in ("html", "body"):
@@ -197,6 +204,25 @@ def _measure(elements: list[_Element]) -> None:
             element.parent.total += element.density
 
 
+def _whole_article(path: list[_Element]) -> int:
+    """Where on the path up from the densest element the element that holds its whole article lies.
+
+    That is the nearest article, else the main element, else the widest one below the body
+    in which the part that holds the densest element has most of the plain text.
+    """
+    for tag in ("article", "main"):
+        for at, element in enumerate(path):
+            if element.tag == tag:
+                return at
+    at = 0
+    while at + 2 < len(path) and path[at + 1].tag != "body":
+        inner, outer = path[at], path[at + 1]
+        if 2 * (inner.chars - inner.link_chars) <= outer.chars - outer.link_chars:
+            break
+        at += 1
+    return at
+
+
 def _content(elements: list[_Element]) -> list[_Element]:
     """The parts of the page that form its article, in page order."""
     best = max((e for e in elements if not e.dropped), key=lambda e: (e.total, e.tag in ("article", "main")))
@@ -204,7 +230,8 @@ def _content(elements: list[_Element]) -> list[_Element]:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(e.density for e in path)
-    parts = [best]
+    path = path[_whole_article(path) :]
+    parts = [path[0]]
     for inner, outer in zip(path, path[1:], strict=False):
         at = next(i for i, p in enumerate(outer.parts) if p is inner)
         near = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from lexigraph.llm import html_text, url_filter
@@ -34,6 +36,36 @@ def test_every_article_section_is_kept():
     assert "One water" in text and "Two water" in text and "Elsewhere" not in text
 
 
+PARTS = {
+    "headline": "<h1>Tea</h1>",
+    "text": "<div>" + "<p>Water boils at sea level, and it does so slowly, as everyone knows.</p>" * 3 + "</div>",
+    "section": "<section><h2>More</h2><p>Milk comes last.</p></section>",
+    "table": "<table><tr><td>Green</td><td>80</td></tr></table>",
+    "sources": "<ul><li><a href='/a'>First source</a></li><li><a href='/b'>Second source</a></li></ul>",
+}
+
+
+@pytest.mark.parametrize("around", [
+    "<body><nav><a href='/'>Home</a></nav><article>{}</article><footer>(c)</footer></body>",
+    "<body><div class='menu'><a href='/'>Home</a></div><div id='content'>{}</div><footer>(c)</footer></body>",
+    "<body><main>{}<aside>Elsewhere</aside></main></body>",
+])
+def test_articles_keep_all_their_parts(around):
+    text = html_text.main_text(around.format("".join(PARTS.values()))).split("\n\n")
+    line = "Water boils at sea level, and it does so slowly, as everyone knows."
+    assert text == ["Tea", line, line, line, "More", "Milk comes last.", "Green", "80", "First source", "Second source"]
+
+
+def test_deep_pages_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        assert html_text.main_text("<div>" * n + "Deep text") == "Deep text"
+        return time.process_time() - start
+
+    seconds(2000)
+    assert seconds(40_000) < 40 * max(seconds(4000), 0.01)
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "<p>", "c"), (4, "just text", "d")], "page_id long, html string, text string")
     assert [tuple(r) for r in html_text.extracted(pages).orderBy("page_id").collect()] == [
