@@ -8,20 +8,21 @@ level down to one of 4,096 cells, and the cell is cut finer until it no longer m
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexigraph.llm.tables import read, stored
+from lexigraph.llm.tables import look_up, read, stored
 
 SHARDS = 40
 #: Bytes counted for a document besides its text.
 OVERHEAD = 16
 CELLS = 4096
-#: A median may be off by this share of a shard's bytes, or by this to keep copies of a text together.
-TOLERANCE, GROUP_TOLERANCE = 0.001, 0.02
+#: A median may be off by this share of a shard's bytes.
+TOLERANCE = 0.001
 #: Sort keys of one text, apart only in the last bits, span this much.
 TEXT_SPAN = 1 << 20
 #: Documents numbered by one task, about.
@@ -92,18 +93,40 @@ def _choose_dimensions(rows: DataFrame, root: Node, widths: dict[str, float]) ->
     return chosen
 
 
-def build_tree(rows: DataFrame, shards: int) -> Node:
-    """Split ``rows`` (``size`` and the keys) into ``shards`` leaves of near equal size."""
+def place_groups(groups: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
+    """Give every large group of equal texts a shard of its own choice: the emptiest one, the largest group first.
+
+    ``groups`` has the ``bytes`` of each ``digest``. A group is large if splitting it could be
+    needed to make shards equal within ``TOLERANCE``, so there are at most ``shards`` / ``TOLERANCE``
+    of them. Groups that outweigh a shard are not placed, as they have to be split. Returns
+    ``digest`` and ``fixed``, the shard, and the bytes that each shard has left.
+    """
+    share = (groups.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]) / shards
+    large = groups.where((F.col("bytes") > TOLERANCE * share) & (F.col("bytes") <= share)).select("digest", "bytes").collect()
+    room = [(-share, shard) for shard in range(shards)]
+    placed = []
+    for group in sorted(large, key=lambda g: (-g.bytes, g.digest)):
+        left, shard = heapq.heappop(room)
+        placed.append((group.digest, shard))
+        heapq.heappush(room, (left + group.bytes, shard))
+    left = [max(0, round(-r)) for r, _ in sorted(room, key=lambda r: r[1])]
+    return groups.sparkSession.createDataFrame(placed, "digest long, fixed int"), left
+
+
+def build_tree(rows: DataFrame, shards: int, room: list[int] | None = None) -> Node:
+    """Split ``rows`` (``size`` and the keys) into ``shards`` leaves, in proportion to their ``room`` (equal if not given)."""
+    room = room if room and sum(room) else [1] * shards
     root, widths = Node(0, shards), {}
     while open_nodes := [n for n in root.leaves() if n.shards > 1]:
         chosen = _choose_dimensions(rows, root, widths)
         search = {}
         for node in open_nodes:
             key, low, high, size = chosen.get(node.first, (f"by_{DIMENSIONS[0]}", 0, 1, 0))
+            middle = node.first + node.shards // 2
+            left, right = sum(room[node.first : middle]), sum(room[middle : node.first + node.shards])
             search[node.first] = {
                 "key": key, "low": low, "high": high, "below": 0,
-                "goal": size * (node.shards // 2) / node.shards, "error": TOLERANCE * size / node.shards,
-                "group_error": GROUP_TOLERANCE * size / node.shards,
+                "goal": size * left / max(left + right, 1), "error": TOLERANCE * sum(room) / shards,
             }
         ready: dict[int, int] = {}
         while search:
@@ -130,7 +153,7 @@ def build_tree(rows: DataFrame, shards: int) -> Node:
                         break
                     s["below"] += size
                     low, weight = high, 0
-                if weight <= s["error"] or step == 1 or step == TEXT_SPAN and weight <= s["group_error"]:
+                if weight <= s["error"] or step == 1:
                     ready[first] = high if s["below"] + weight / 2 < s["goal"] else low
                     del search[first]
                 else:
@@ -148,8 +171,7 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text, plus 16), ``text_crc32``,
     ``shard`` and ``slot``, which numbers the documents of a shard from 0 without gaps.
     A null text counts as empty; null metadata is a value like any other. Equal texts
-    share a shard unless they outweigh one (or lie on a boundary by a rare clash of
-    hashes). An empty table gives an empty result.
+    share a shard unless they outweigh one. An empty table gives an empty result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     narrow = stored(
@@ -161,15 +183,18 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     # Copies of a text may carry different metadata; all take the smallest, to stay together.
     groups = narrow.groupBy("digest").agg(
-        F.min("source").alias("source"), F.min("lang").alias("lang"), F.max("size").alias("group_size")
+        F.min("source").alias("source"), F.min("lang").alias("lang"), F.max("size").alias("group_size"),
+        F.sum("size").alias("bytes"), F.count("*").alias("n"),
     )
-    rows = narrow.drop("source", "lang").join(groups, "digest")
-    rows = stored(rows.select("doc_id", "size", "text_crc32", *[c.alias(k) for k, c in _keys().items()]), "keys")
-    tree = build_tree(rows, shards)
+    groups = stored(groups, "groups")
+    fixed, room = place_groups(groups, shards)
+    rows = look_up(narrow.drop("source", "lang"), groups, "digest").join(F.broadcast(fixed), "digest", "left")
+    rows = stored(rows.select("doc_id", "size", "text_crc32", "fixed", *[c.alias(k) for k, c in _keys().items()]), "keys")
+    tree = build_tree(rows.where("fixed is null"), shards, room)
 
     buckets = rows.count() // (shards * ROWS_PER_BUCKET) + 1
     placed = rows.select(
-        "doc_id", "size", "text_crc32", tree.column(lambda n: F.lit(n.first)).alias("shard"),
+        "doc_id", "size", "text_crc32", F.coalesce("fixed", tree.column(lambda n: F.lit(n.first))).alias("shard"),
         F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(buckets)).alias("bucket"),
     )
     counts = placed.groupBy("shard", "bucket").count()
