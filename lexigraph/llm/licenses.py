@@ -71,8 +71,9 @@ TEMPLATES = {
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
-    "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License.",
+    "BSD-3-Clause": ["BSD 3-Clause License", "Licensed under the BSD 3-Clause License."],
+    "BSD-2-Clause": [
+        "BSD 2-Clause License", "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ],
@@ -80,14 +81,22 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Licensed under the Eclipse Public License, Version 2.0."],
+    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC0-1.0": ["Released under CC0 1.0.", "Dedicated to the public domain under CC0 1.0 Universal."],
     "All rights reserved": ["All rights reserved."],
 }
 
+for _terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _version in ("3.0", "4.0"):
+        TEMPLATES.setdefault(f"CC-{_terms}-{_version}", []).append(f"Licensed under CC {_terms} {_version}.")
+for _name, _texts in TEMPLATES.items():
+    if _name != "All rights reserved":
+        _texts.append(f"SPDX-License-Identifier: {_name}")
+
+#: Licences that begin with the words of another one, and the words further on that tell them apart.
+LONGER = {"BSD-2-Clause": ("BSD-3-Clause", "neither the name of")}
+
 _WORDS = re.compile(r"[^\W_]+")
 _PARAGRAPHS = re.compile(r"\n[ \t\r]*\n")
 
@@ -181,7 +190,13 @@ class Templates:
                     found.append((first, first + len(words), *match, line.strip()))
                 first += len(words)
         found += self._passages(text, seen, found)
-        return [notice[2:] for notice in sorted(found)]
+        return [(self._longer(name, wording, seen[end:]), alike, wording) for _, end, name, alike, wording in sorted(found)]
+
+    @staticmethod
+    def _longer(name: str, wording: str, after: list[str]) -> str:
+        """The licence that a notice stands for, given the words after it; a notice that names its licence is right."""
+        longer, words = LONGER.get(name, (name, ""))
+        return longer if words and "clause" not in wording.lower() and words in " ".join(after) else name
 
 
 def scanned(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

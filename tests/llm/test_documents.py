@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -164,7 +165,7 @@ def test_fingerprints_tell_order(spark):
 def test_shards(odd_docs, no_docs, spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, rng.randint(5, 80)), "en", f"s{min(i % 9, 3)}") for i in range(4000)]
-    rows += [(5000 + i, "the same text again", "en", "s1") for i in range(2000)]
+    rows += [(5000 + i, f"the same text again {i % 40 // 13}", "en", f"s{i % 2}") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     found = sharding.sharded(docs, 10).collect()
     sizes, slots = Counter(), defaultdict(list)
@@ -174,6 +175,12 @@ def test_shards(odd_docs, no_docs, spark):
     assert len(found) == 6000 and len(sizes) == 10
     assert max(sizes.values()) < 1.1 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    copies = defaultdict(set)
+    texts = {r[0]: r[1] for r in rows}
+    for r in found:
+        copies[texts[r.doc_id]].add(r.shard)
+    assert all(len(s) == 1 for s in copies.values())
+    assert all(r["size"] == len(texts[r.doc_id].encode()) + 16 and r.text_crc32 == zlib.crc32(texts[r.doc_id].encode()) for r in found)
     assert sharding.sharded(odd_docs, 3).count() == len(odd_rows())
     assert sharding.sharded(no_docs, 3).count() == 0
 
@@ -240,6 +247,19 @@ def test_license_headers_are_told_apart():
             assert [n[0] for n in templates.scan(f"Some words before. {text} And after.")] == [name]
 
 
+def test_licenses_with_a_common_passage_are_told_apart():
+    templates = licenses.Templates(licenses.TEMPLATES, licenses.SIMILARITY)
+    start = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse products."
+    assert [n[0] for n in templates.scan(f"{start}\n\n1. Source code must retain this notice.")] == ["BSD-2-Clause"]
+    assert [n[0] for n in templates.scan(f"{start}\n\n1. Source code must retain this notice.\n\n{third}")] == ["BSD-3-Clause"]
+    for text, name in {
+        "BSD 2-Clause License": "BSD-2-Clause", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "Licensed under CC BY 3.0": "CC-BY-3.0",
+        "Eclipse Public License 2.0": "EPL-2.0", "// SPDX-License-Identifier: MIT": "MIT",
+    }.items():
+        assert [n[0] for n in templates.scan(f"Some words.\n{text}\nimport os")] == [name]
+
+
 def test_license_notices(spark, odd_docs, no_docs):
     rng = random.Random(9)
     texts = [
