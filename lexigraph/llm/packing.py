@@ -1,10 +1,11 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Within a group of documents the longest go first, each into the open sequence with the
-least room that still holds it. If none does, a new sequence is opened. Which length to
-open is decided jointly for the whole group: every permitted length is tried as the usual
-one, the finished sequences shrink to the smallest length that holds their contents, and
-the cheapest outcome counts.
+least room that still holds it. If none does, a new sequence is opened, of the length that
+costs least for each token that the documents still to come can fill it with. Finished
+sequences shrink to the smallest length that holds their contents. As a check on choices
+made one by one, each permitted length is also tried as the usual one for the whole group,
+and the cheapest outcome counts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm.tables import read
+from lexigraph.llm.tables import read, stored
 
 LENGTHS = (512, 1024, 2048, 4096)
 #: Cost of a sequence besides its length, in tokens: a long sequence spares several short ones.
@@ -27,17 +28,32 @@ GROUP_DOCUMENTS = 20_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _best_fit(sizes: np.ndarray, usual: int, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+def _filled(room: int, ahead: int, counts: np.ndarray) -> int:
+    """How much of ``room`` the coming items can fill, the largest first; bit ``s`` of ``ahead`` is set if some has size ``s``."""
+    left = room
+    while left and (fitting := ahead & ((1 << (left + 1)) - 1)):
+        size = fitting.bit_length() - 1
+        left -= size * min(int(counts[size]), left // size)
+        ahead = fitting ^ (1 << size)
+    return room - left
+
+
+def _best_fit(sizes: np.ndarray, usual: int | None, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Pack descending ``sizes``, opening sequences of the ``usual`` length where the item allows.
 
-    Returns each item's sequence and offset, and the room left in each sequence, counted
-    from the length it was opened with, as the amount used.
+    Without a usual length, each new sequence gets the length of the least cost per token.
+    Returns each item's sequence and offset, and how much of each sequence is used.
     """
+    counts = np.bincount(sizes, minlength=lengths[-1] + 1)
+    ahead = sum(1 << int(size) for size in np.flatnonzero(counts))
     rooms: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
     there = 0  # bit r is set while some open sequence has room r
     where, offsets = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
     used: list[int] = []
     for i, size in enumerate(sizes.tolist()):
+        counts[size] -= 1
+        if not counts[size]:
+            ahead ^= 1 << size
         fitting = there >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -45,7 +61,11 @@ def _best_fit(sizes: np.ndarray, usual: int, lengths: tuple[int, ...]) -> tuple[
             if not rooms[room]:
                 there ^= 1 << room
         else:
-            room = next(n for n in lengths if n >= max(size, usual))
+            if usual is None:
+                possible = [n for n in lengths if n >= size]
+                room = min(possible, key=lambda n: (n + SEQUENCE_COST) / (size + _filled(n - size, ahead, counts)))
+            else:
+                room = next(n for n in lengths if n >= max(size, usual))
             chosen = len(used)
             used.append(0)
         where[i], offsets[i] = chosen, used[chosen]
@@ -59,7 +79,7 @@ def _best_fit(sizes: np.ndarray, usual: int, lengths: tuple[int, ...]) -> tuple[
 def pack_group(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pack descending ``sizes`` at the least cost; returns each item's sequence and offset, and each sequence's length."""
     best = None
-    for usual in lengths:
+    for usual in (None, *lengths):
         where, offsets, used = _best_fit(sizes, usual, lengths)
         final = np.asarray(lengths)[np.searchsorted(lengths, used)]
         cost = int(final.sum()) + SEQUENCE_COST * len(final)
@@ -80,10 +100,12 @@ def packed(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     """
     lengths = tuple(sorted(lengths))
     words = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD))
-    groups = F.lit(docs.count() // GROUP_DOCUMENTS + 1)
-    sized = docs.select(
-        "doc_id", (words + SEPARATOR).cast("long").alias("n_tokens"),
-    ).withColumn("group", F.pmod(F.xxhash64("doc_id", "n_tokens"), groups))
+    # Rows are numbered so that repeated ones, or ones without an id, are spread over all groups.
+    sized = stored(
+        docs.select("doc_id", (words + SEPARATOR).cast("long").alias("n_tokens"), F.monotonically_increasing_id().alias("row")), "sizes"
+    )
+    groups = F.lit(sized.count() // GROUP_DOCUMENTS + 1)
+    sized = sized.withColumn("group", F.pmod(F.xxhash64("doc_id", "row"), groups)).drop("row")
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         pieces = -(-group.n_tokens // lengths[-1])
