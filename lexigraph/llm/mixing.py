@@ -23,6 +23,8 @@ TOTAL_SHARE, MAX_COPIES = 1.5, 2
 #: Blocks a source is cut into: its share of the mix is met to about one part in so many.
 BLOCKS = 1024
 SHARDS = 32
+#: A shard of more words than this is written in several parts, by a task each.
+PART_WORDS = 20_000_000
 SEED = 7
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -161,12 +163,19 @@ def mixture(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The mix itself: rows of ``docs`` as often as they are used, with their ``shard``, shuffled in each shard."""
-    drawn = _with_plan(docs, plan(_sized(docs))).withColumn("mix_draw", F.explode("mix_draws"))
+    """The mix itself: rows of ``docs`` as often as they are used, with their ``shard``, shuffled in each shard.
+
+    Large shards come in several parts of random documents, each shuffled by itself, so that
+    no task grows with the input.
+    """
+    mix = plan(_sized(docs))
+    words = mix.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
+    parts = int(words // (SHARDS * PART_WORDS)) + 1
+    drawn = _with_plan(docs, mix).withColumn("mix_draw", F.explode("mix_draws"))
     shard = F.size(F.filter("mix_bounds", lambda b: b <= F.col("mix_draw")))
     return (
         drawn.select(*[docs[c] for c in docs.columns if c != "shard"], shard.alias("shard"), "mix_draw")
-        .repartition("shard")
+        .repartitionById(SHARDS * parts, (F.col("shard") * parts + F.pmod(F.xxhash64("doc_id", "mix_draw"), F.lit(parts))).cast("int"))
         .sortWithinPartitions("shard", F.xxhash64(F.lit(SEED), "doc_id", "mix_draw"))
         .drop("mix_draw")
     )

@@ -229,6 +229,36 @@ def test_packing_places_everything_once(odd_docs, no_docs):
     assert packing.packed(no_docs).count() == 0
 
 
+def _least_cost(sizes, lengths):
+    """The cost of the best packing, by trying every way to divide the items into sequences."""
+    def cost(used):
+        return next(n for n in lengths if n >= used) + packing.SEQUENCE_COST
+
+    def best(rest, open_):
+        if not rest:
+            return sum(map(cost, open_))
+        ways = [best(rest[1:], open_ + [rest[0]])]
+        for i in range(len(open_)):
+            if open_[i] + rest[0] <= lengths[-1]:
+                ways.append(best(rest[1:], open_[:i] + [open_[i] + rest[0]] + open_[i + 1 :]))
+        return min(ways)
+
+    return best(sizes, [])
+
+
+def test_packing_costs_little_more_than_the_best():
+    rng = random.Random(14)
+    lengths, costs = (32, 64, 128), [0, 0]
+    for _ in range(40):
+        sizes = sorted((rng.choice([rng.randint(1, 128), rng.randint(1, 40)]) for _ in range(7)), reverse=True)
+        where, offsets, final = packing.pack_group(np.array(sizes), lengths)
+        used = np.bincount(where, sizes)
+        assert (used <= final).all() and set(final) <= set(lengths)
+        costs[0] += int(final.sum()) + packing.SEQUENCE_COST * len(final)
+        costs[1] += _least_cost(sizes, lengths)
+    assert costs[1] <= costs[0] <= 1.03 * costs[1]
+
+
 def test_license_notices_within_longer_passages():
     rng = random.Random(10)
     templates = licenses.Templates(licenses.TEMPLATES, licenses.SIMILARITY)
