@@ -33,7 +33,9 @@ _SHARES = ["dup_line_share", *[f"dup_{n}gram_share" for n in MAX_REPEATED]]
 
 
 def _keys(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Hashes that are equal only within one text."""
+    """Hashes that are equal only within one text; of a single long text, whole ones."""
+    if len(text) and text[0] == text[-1]:
+        return hashes
     return (text.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20))
 
 

@@ -173,9 +173,10 @@ def _densities(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace the column ``text`` by a ``score`` from 0 to 1; null and empty texts score 0."""
-    scored = _densities(docs, lexicon)
-    return scored.withColumn("score", 1 - F.pow(F.lit(2.0), -F.col("density") / lexicon.cut)).drop("density")
+    """Replace the column ``text`` by a ``score`` from 0 to 1; null and empty texts score 0. Other columns are kept."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "score")]
+    scored = _densities(docs.select(F.struct(*others).alias("others"), "text"), lexicon)
+    return scored.select("others.*", (1 - F.pow(F.lit(2.0), -F.col("density") / lexicon.cut)).alias("score"))
 
 
 #: Documents kept out of training to measure accuracy on: one in five, by checksum of the id.

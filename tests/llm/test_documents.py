@@ -124,7 +124,10 @@ def test_toxicity_on_held_out_and_disguised_words(spark, odd_docs, no_docs):
     scores = {r.doc_id: r.score for r in toxicity.toxicity(docs, lexicon).collect()}
     assert all((scores[i] >= 0.5) == bool(t) for i, t in labels)
     disguised = spark.createDataFrame([(1, "you gruмz3l"), (2, "you friend"), (3, None)], "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in toxicity.toxicity(disguised, lexicon).collect()}
+    disguised = disguised.selectExpr("*", "'kept' AS density", "'old' AS score")
+    rows = toxicity.toxicity(disguised, lexicon).collect()
+    assert {r.density for r in rows} == {"kept"}
+    scores = {r.doc_id: r.score for r in rows}
     assert scores[1] >= 0.5 and scores[2] == scores[3] == 0
     kept = toxicity.keep_harmless(odd_docs, labelled)
     assert kept.columns == odd_docs.columns and kept.count() == len(odd_rows())
