@@ -18,6 +18,10 @@ Plan shape, chosen for skewed logs and Zipf-distributed terms:
   the other terms are probed on the exact key (term, doc_id), which is unique in
   the postings. A common term never expands beyond the rarest term's documents.
 - Only the top ``k`` hits of each signature fetch offsets, titles and text.
+- All matches of a one-term query have the same cosine. They are ranked as they are read,
+  and never stored.
+- Where postings and texts are stored by bucket (see ``bucket_of``), only the buckets of the
+  queries' terms and of the top hits are read.
 """
 
 from __future__ import annotations
@@ -37,6 +41,25 @@ TOP_K = 10
 N_SNIPPETS = 3
 SNIPPET_RADIUS = 20
 SLICES = 32
+#: Buckets that stored postings (by term) and texts (by document) are parted into.
+BUCKETS = 64
+
+
+def bucket_of(key: str) -> F.Column:
+    """The bucket in which a published table keeps the rows of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def in_buckets_of(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Leave out the buckets of ``table`` that hold none of the ``keys``; other tables stay as they are.
+
+    The driver names the buckets in a filter, at most ``BUCKETS`` numbers, so that the scan
+    skips the files of all others.
+    """
+    if "bucket" not in table.columns:
+        return table
+    buckets = [r.bucket for r in keys.select(bucket_of(key).alias("bucket")).distinct().collect()]
+    return table.filter(F.col("bucket").isin(buckets))
 
 
 def query_terms(queries: DataFrame, id_col: str = "query_id", query_col: str = "query") -> DataFrame:
@@ -95,7 +118,7 @@ class SignatureSearch:
     ) -> None:
         self.id_col = id_col
         self.keyed = queries.select(F.col(id_col), query_signature(F.col(query_col)).alias("sig"))
-        self.postings = postings
+        self.all_postings = postings
         self.terms = terms
         self.doc_ranks = doc_ranks
         self.titles = titles
@@ -117,9 +140,9 @@ class SignatureSearch:
 
     @cached_property
     def plan(self) -> DataFrame:
-        """(sig, n_terms, n_unknown, pivot, qterms, sig_id): what each signature must look up.
+        """(sig, n_terms, n_unknown, pivot, pivot_df, qterms, sig_id): what each signature must look up.
 
-        ``pivot`` is the rarest term; ``qterms`` holds (term, qtf, idf) for every
+        ``pivot`` is the rarest term, held by ``pivot_df`` documents; ``qterms`` holds (term, qtf, idf) for every
         distinct term, bounded by the query's length. ``sig_id`` is a compact
         key for the row-heavy stages that follow. The table has one row per
         distinct signature and every later stage reads it, so it is checkpointed
@@ -129,12 +152,21 @@ class SignatureSearch:
         planned = stats.groupBy("sig").agg(
             F.count(F.lit(1)).alias("n_terms"),
             F.sum(F.when(F.col("df").isNull(), 1).otherwise(0)).alias("n_unknown"),
-            F.min(F.struct("df", "term"))["term"].alias("pivot"),
+            F.min(F.struct("df", "term")).alias("rarest"),
             F.collect_list(F.struct("term", "qtf", "idf")).alias("qterms"),
-        ).withColumn("sig_id", F.monotonically_increasing_id())
+        ).select(
+            "sig", "n_terms", "n_unknown", F.col("rarest.term").alias("pivot"), F.col("rarest.df").alias("pivot_df"), "qterms",
+            F.monotonically_increasing_id().alias("sig_id"),
+        )
         checkpoint_root(planned.sparkSession)
         return planned.checkpoint(eager=True)
 
+    @cached_property
+    def postings(self) -> DataFrame:
+        """The postings, without the buckets that hold no term of any query."""
+        terms = self.plan.select(F.explode("qterms.term").alias("term"))
+        return in_buckets_of(self.all_postings, terms, "term")
+
     def _candidates(self, multi: bool) -> DataFrame:
         """Documents holding the rarest term of each known one-term (or multi-term) signature."""
         known = self.plan.filter((F.col("n_unknown") == 0) & ((F.col("n_terms") > 1) == F.lit(multi)))
@@ -173,14 +205,23 @@ class SignatureSearch:
         )
         return cand.select("sig_id", "doc_id", "n_terms", "term", "q_weight", "d_weight").unionByName(found)
 
+    @cached_property
+    def _several_term_cosines(self) -> DataFrame:
+        """``cosines`` of signatures with several terms, stored once for all that follows from them."""
+        sums = self.probes.groupBy("sig_id", "doc_id", "n_terms").agg(
+            F.count(F.lit(1)).alias("n_found"),
+            F.sum(F.col("q_weight") * F.col("d_weight")).alias("dot"),
+            F.sum(F.col("q_weight") * F.col("q_weight")).alias("q2"),
+            F.sum(F.col("d_weight") * F.col("d_weight")).alias("d2"),
+        ).filter(F.col("n_found") == F.col("n_terms"))
+        return sums.select("sig_id", "doc_id", cosine_of().alias("cosine")).checkpoint(eager=True)
+
     @cached_property
     def cosines(self) -> DataFrame:
         """(sig_id, doc_id, cosine) for documents holding every distinct term.
 
-        One-term signatures need no lookups and no aggregation: every candidate
-        matches, with cosine 1 (or 0 when the term's idf is 0). The matches feed
-        the scores, the top hits, the weights and the status counts, so they are
-        checkpointed once rather than recomputed by each.
+        One-term signatures need no lookups, no aggregation and no storage: every
+        candidate matches, with cosine 1 (or 0 when the term's idf is 0).
         """
         single = self._candidates(multi=False).select(
             "sig_id", "doc_id",
@@ -188,20 +229,14 @@ class SignatureSearch:
             (F.col("q_weight") * F.col("q_weight")).alias("q2"),
             (F.col("d_weight") * F.col("d_weight")).alias("d2"),
         )
-        sums = self.probes.groupBy("sig_id", "doc_id", "n_terms").agg(
-            F.count(F.lit(1)).alias("n_found"),
-            F.sum(F.col("q_weight") * F.col("d_weight")).alias("dot"),
-            F.sum(F.col("q_weight") * F.col("q_weight")).alias("q2"),
-            F.sum(F.col("d_weight") * F.col("d_weight")).alias("d2"),
-        ).filter(F.col("n_found") == F.col("n_terms")).select("sig_id", "doc_id", "dot", "q2", "d2")
-        matched = single.unionByName(sums).select("sig_id", "doc_id", cosine_of().alias("cosine"))
-        return matched.checkpoint(eager=True)
+        return single.select("sig_id", "doc_id", cosine_of().alias("cosine")).unionByName(self._several_term_cosines)
 
     @cached_property
     def weights(self) -> DataFrame:
         """(sig_id, doc_id, term, q_weight, d_weight) for matching documents only."""
         single = self._candidates(multi=False).select("sig_id", "doc_id", "term", "q_weight", "d_weight")
-        multi = self.probes.join(self.cosines.select("sig_id", "doc_id"), ["sig_id", "doc_id"], "left_semi").select(
+        matched = self._several_term_cosines.select("sig_id", "doc_id")
+        multi = self.probes.join(matched, ["sig_id", "doc_id"], "left_semi").select(
             "sig_id", "doc_id", "term", "q_weight", "d_weight"
         )
         return single.unionByName(multi)
@@ -265,7 +300,8 @@ class SignatureSearch:
     def snippets(self) -> DataFrame:
         """(sig_id, doc_id, snippet_no, snippet): text around each chosen occurrence, where the text is stored."""
         # The length is taken once per document, on the document side of the join.
-        texts = self.docs.select("doc_id", "text", F.char_length("text").alias("n_chars"))
+        docs = in_buckets_of(self.docs, self.top, "doc_id")
+        texts = docs.select("doc_id", "text", F.char_length("text").alias("n_chars"))
         return self.snippet_offsets.join(texts, "doc_id").select(
             "sig_id", "doc_id", "snippet_no", self._cut().alias("snippet")
         )
@@ -289,8 +325,10 @@ class SignatureSearch:
     @cached_property
     def status(self) -> DataFrame:
         """(sig, status, n_matches) for every non-empty signature."""
-        counts = self.cosines.groupBy("sig_id").agg(F.count(F.lit(1)).alias("n"))
-        summary = self.plan.select("sig", "sig_id", "n_unknown").join(counts, "sig_id", "left")
+        counts = self._several_term_cosines.groupBy("sig_id").agg(F.count(F.lit(1)).alias("n_found"))
+        summary = self.plan.select("sig", "sig_id", "n_unknown", "n_terms", "pivot_df").join(counts, "sig_id", "left").withColumn(
+            "n", F.when(F.col("n_terms") == 1, F.col("pivot_df")).otherwise(F.col("n_found"))
+        )
         return summary.select(
             "sig",
             F.when(F.col("n_unknown") > 0, "unknown_term")

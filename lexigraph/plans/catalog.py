@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import corpus, graph, index
+from lexigraph.operators.search import bucket_of
 from lexigraph.session import work_dir
 from lexigraph.sources import legacy
 from lexigraph.storage import current_version, next_version
@@ -24,7 +25,7 @@ TABLES = ("docs", "titles", "postings", "terms", "doc_ranks")
 
 @dataclass
 class Catalog:
-    """The stored tables search reads."""
+    """The stored tables search reads; published postings and docs also have the number of their ``bucket``."""
 
     docs: DataFrame  # doc_id, text
     titles: DataFrame  # doc_id, title
@@ -103,21 +104,27 @@ def build_catalog(dump: DataFrame, id_col: str = "line_id", folder: str | None =
     return build_from_pages(pages, folder, rank=rank)
 
 
+def _write_buckets(table: DataFrame, keys: list[str], path: str) -> None:
+    """Write ``table`` in a folder for each bucket of its first key, sorted by all ``keys``."""
+    order = ["bucket", *keys]
+    bucketed = table.drop("bucket").withColumn("bucket", bucket_of(keys[0]))
+    bucketed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("bucket").parquet(path)
+
+
 def publish_catalog(catalog: Catalog, root: str) -> str:
     """Replace the served tables at ``root`` with ``catalog``; returns the new version's folder.
 
-    Readers see the old catalog or the new one, never a mix. Postings are
-    range-partitioned and sorted by term and document, so a lookup of a few terms reads
-    only the row groups whose term statistics cover them, and a term that most documents
-    hold spreads over many files; the rank table is written best first, then by doc_id.
+    Readers see the old catalog or the new one, never a mix. Postings are stored in buckets
+    of terms, and texts in buckets of documents, so a search reads only the folders of its
+    terms and hits. Within a bucket postings are sorted by term and document, and a term that
+    most documents hold spreads over many files. The rank table is written best first, then
+    by doc_id.
     """
     with next_version(catalog.docs.sparkSession, root) as folder:
         # Range partitions without a fixed count: adaptive execution merges small ones.
-        catalog.docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/docs")
+        _write_buckets(catalog.docs, ["doc_id"], f"{folder}/docs")
         catalog.titles.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{folder}/titles")
-        catalog.postings.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id").write.parquet(
-            f"{folder}/postings"
-        )
+        _write_buckets(catalog.postings, ["term", "doc_id"], f"{folder}/postings")
         catalog.terms.repartitionByRange("term").sortWithinPartitions("term").write.parquet(f"{folder}/terms")
         catalog.doc_ranks.orderBy(F.desc("rank"), F.asc("doc_id")).write.parquet(f"{folder}/doc_ranks")
     return folder

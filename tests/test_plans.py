@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from lexigraph.operators.search import SignatureSearch
+from lexigraph.operators.search import SignatureSearch, bucket_of
 from lexigraph.plans.catalog import load_catalog, publish_catalog
 from lexigraph.sources.tables import read_search_log
 
@@ -30,6 +30,36 @@ def test_search_plan_has_no_cartesian_product_and_prunes_postings(spark, golden_
     assert scans and all("offsets" not in m for m in scans)
 
 
+def _buckets_read(df, column: str) -> list[set[int]]:
+    """The buckets named in the partition filters of the scans that read ``column``."""
+    scans = [part for part in _plan(df).split("FileScan parquet")[1:] if column in part.split("]", 1)[0]]
+    named = [re.search(r"PartitionFilters: \[.*?bucket#\d+L? (?:IN \(([\d,]+)\)|= (\d+))", scan) for scan in scans]
+    return [set(map(int, (m[1] or m[2]).split(","))) for m in named if m]
+
+
+def test_one_query_reads_the_buckets_of_its_terms_and_hits(spark, golden_build, tmp_path):
+    root = str(tmp_path / "served")
+    publish_catalog(golden_build.catalog, root)
+    cat = load_catalog(spark, root)
+    queries = spark.createDataFrame([(1, "cloud"), (2, "Cloud programming")], "query_id long, query string")
+    terms = spark.createDataFrame([("cloud",), ("programming",)], "term string")
+    wanted = {r[0] for r in terms.select(bucket_of("term")).collect()}
+    s = SignatureSearch(queries, cat.postings, cat.terms, doc_ranks=cat.doc_ranks, titles=cat.titles, docs=cat.docs)
+    assert _buckets_read(s.probes, "term#") and all(found == wanted for found in _buckets_read(s.probes, "term#"))
+    hits = {r[0] for r in s.top.select(bucket_of("doc_id")).collect()}
+    assert _buckets_read(s.snippets, "text#") == [hits]
+    b = golden_build
+    plain = SignatureSearch(queries, b.postings, b.terms, doc_ranks=b.doc_ranks, titles=b.titles, docs=b.docs)
+    assert sorted(map(tuple, s.search().collect())) == sorted(map(tuple, plain.search().collect()))
+
+
+def test_matches_of_one_term_are_not_stored(spark, golden_build):
+    b = golden_build
+    s = SignatureSearch(spark.createDataFrame([(1, "cloud")], "query_id long, query string"), b.postings, b.terms)
+    assert s.query_status().first().n_matches == 3
+    assert s._several_term_cosines.count() == 0 and s.top.count() == 3
+
+
 def test_build_plans_have_no_unpartitioned_window(spark, golden_build):
     from lexigraph.operators import graph, index
 

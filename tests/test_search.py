@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from lexigraph.operators.search import SignatureSearch, query_terms
+from lexigraph.operators.corpus import corpus_size
+from lexigraph.operators.search import SignatureSearch, query_term_hits, query_terms
 
 QUERY_SCHEMA = "query_id bigint, query string"
 
@@ -111,3 +115,20 @@ def test_publish_switches_whole_catalog(spark, golden_build, tmp_path):
     cat = load_catalog(spark, root)
     assert cat.postings.count() == 23 and cat.doc_ranks.count() == 5
     assert [r.doc_id for r in cat.doc_ranks.collect()] == [0, 1, 2, 3, 4]
+
+
+def test_term_hits_and_weights_by_hand(spark, golden_build):
+    queries = spark.createDataFrame([(1, "spark spark programming"), (2, "nowhere9")], "query_id long, query string")
+    b = golden_build
+    hits = {(r.term, r.doc_id): r for r in query_term_hits(query_terms(queries), b.postings, b.terms).collect()}
+    assert set(hits) == {("spark", 1), ("spark", 4), ("programming", 0), ("programming", 1)}
+    idf = math.log10(5 / 2)
+    lengths = {i: len(re.findall("[a-zA-Z]+", t)) for i, t in b.docs.collect()}
+    assert hits["spark", 1].qtf == 2 and hits["programming", 1].tf == 2 / lengths[1]
+    s = SignatureSearch(queries, b.postings, b.terms)
+    weights = {(r.term, r.doc_id): (r.q_weight, r.d_weight) for r in s.for_queries(s.weights).collect()}
+    assert weights == {
+        ("spark", 1): pytest.approx((2 * idf, idf / lengths[1])),
+        ("programming", 1): pytest.approx((idf, 2 * idf / lengths[1])),
+    }
+    assert corpus_size(b.pages).first().n_docs == 5
