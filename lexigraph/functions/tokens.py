@@ -82,15 +82,15 @@ def token_table(doc_ids: pa.Array, texts: pa.Array) -> pa.Table:
     )
 
 
-def _slices(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into pieces of at most ``_MAX_BATCH_BYTES`` text bytes (whole rows)."""
+def text_slices(batch: pa.RecordBatch, text_col: str, max_bytes: int = _MAX_BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into pieces of at most ``max_bytes`` text bytes (whole rows)."""
     texts = batch.column(text_col)
     sizes = np.asarray(
         pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64
     )
     start, acc = 0, 0
     for i, size in enumerate(sizes):
-        if acc and acc + size > _MAX_BATCH_BYTES:
+        if acc and acc + size > max_bytes:
             yield batch.slice(start, i - start)
             start, acc = i, 0
         acc += size
@@ -125,7 +125,7 @@ def postings_batches(
 ) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: document batches in, postings batches out."""
     for batch in batches:
-        for piece in _slices(batch, text_col):
+        for piece in text_slices(batch, text_col):
             yield postings_of_batch(piece.column(id_col), piece.column(text_col))
 
 
@@ -135,7 +135,7 @@ PLACES_SCHEMA = "term string, doc_id bigint, offsets array<int>, places array<in
 def places_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: for each document and term, its offsets and word numbers (from 0), in text order."""
     for batch in batches:
-        for piece in _slices(batch, "text"):
+        for piece in text_slices(batch, "text"):
             tokens = token_table(piece.column("doc_id"), piece.column("text"))
             rows = tokens.column("row").to_numpy()
             number = np.arange(len(rows)) - np.searchsorted(rows, rows)

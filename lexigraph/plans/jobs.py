@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import (
-    corpus, edits, graph, index, learning, logs, phrases, redirects, related, sessions, sketches, suggest,
+    corpus, edits, facets, graph, index, learning, logs, mentions, phrases, redirects, related, sessions, sketches, suggest,
 )
 from lexigraph.operators.search import SignatureSearch, query_term_hits, query_terms
 from lexigraph.functions.text import collapse_whitespace
@@ -320,6 +320,12 @@ def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     return related.related_pages(dump_build(spark, folder).edges)
 
 
+def suggest_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a page names another page without linking to it."""
+    b = dump_build(spark, folder)
+    return mentions.suggest_links(b.docs, b.titles, b.links)
+
+
 def wanted_pages(spark: SparkSession, folder: str) -> DataFrame:
     b = dump_build(spark, folder)
     return graph.wanted_pages(b.links, b.titles)
@@ -415,6 +421,12 @@ def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def search_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories that most matches of each different query belong to."""
+    queries = logs.with_normalized(search_log_of(spark, folder)).select("normalized_query").distinct()
+    return facets.search_facets(queries, searcher(spark, folder), dump_build(spark, folder).links)
+
+
 def query_status(spark: SparkSession, folder: str) -> DataFrame:
     return searcher(spark, folder).query_status()
 
