@@ -164,15 +164,17 @@ def assign_doc_ids(pages: DataFrame, partitions: int | None = None) -> DataFrame
     ``monotonically_increasing_id`` (partition index in the upper bits, row
     index in the lower 33 bits), and a prefix sum over the per-partition counts
     (one row per partition, broadcast) gives each partition's first id. The
-    sorted frame is checkpointed so both passes see the same partitions.
+    sorted frame is checkpointed so both passes see the same partitions. Equal pages
+    are ordered by ``doc_id``, where they have one, so many copies spread over several ranges.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
     n_parts = partitions or shuffle_partitions(spark)
     key = ["title", "text", "all_text"]
+    order = key + [c for c in ("doc_id",) if c in pages.columns]
     ranged = (
-        pages.repartitionByRange(n_parts, *key)
-        .sortWithinPartitions(*key)
+        pages.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
