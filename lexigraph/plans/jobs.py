@@ -666,7 +666,8 @@ def approx_popular_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_term_df_sketch(spark: SparkSession, folder: str) -> DataFrame:
     b = dump_build(spark, folder)
-    return sketches.term_df_sketch(index.document_terms(b.pages), b.n_docs)
+    terms = stage(index.document_terms(b.pages), work_dir(spark, "document-terms"))  # read for the sketch and for the list of terms
+    return sketches.term_df_sketch(terms, b.n_docs)
 
 
 # -- learning from clicks ----------------------------------------------------
