@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import (
-    corpus, edits, facets, graph, index, learning, logs, mentions, phrases, redirects, related, sessions, sketches, suggest,
+    corpus, edits, facets, graph, index, learning, logs, mentions, phrases, rank_updates, redirects, related,
+    sessions, sketches, suggest,
 )
 from lexigraph.operators.search import SignatureSearch, query_term_hits, query_terms
 from lexigraph.functions.text import collapse_whitespace
@@ -33,7 +34,7 @@ from lexigraph.plans.catalog import (
     stage,
 )
 from lexigraph.session import work_dir
-from lexigraph.storage import input_digest, next_version, place, replace_table
+from lexigraph.storage import current_version, input_digest, next_version, place, replace_table
 from lexigraph.sources import legacy
 from lexigraph.sources.dump_files import read_dump_files
 from lexigraph.sources.tables import (
@@ -541,6 +542,28 @@ def rank_pages_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(ranks.orderBy(F.desc("rank"), F.asc("title")), place(spark, folder, "edited-rank-table"))
 
 
+def refresh_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """(title, rank, previous_rank): ranks after the edit feed, worked out from the ranks before it.
+
+    The ranks of the dump are stored for the next call on the same dump, so a new edit feed
+    costs only what its edits change. ``previous_rank`` is null for pages that the edits add.
+    """
+    before = edits.latest_per_title(edits.dump_candidates(parsed_dump(spark, folder)))
+    n_before = before.count()
+    root = place(spark, folder, f"rank-masses/{input_digest(spark, folder, 'page_dump')}")
+    if current_version(spark, root) is None:
+        with next_version(spark, root) as version:
+            pages = stage(edits.edited_documents(before), f"{version}/pages")
+            rank_updates.masses_of_links(graph.extract_links(pages), pages, n_before, version)
+    masses = rank_updates.load_masses(spark, current_version(spark, root))
+    after = _edited_pages(spark, folder)
+    edited = after.filter("source = 'edit'")
+    new = rank_updates.masses_after_edits(masses, edited, work_dir(spark, "rank-masses")).ranks(after.count())
+    old = masses.ranks(n_before).withColumnRenamed("rank", "previous_rank")
+    refreshed = new.join(old, "node", "left").select(F.col("node").alias("title"), "rank", "previous_rank")
+    return replace_table(refreshed.orderBy(F.desc("rank"), F.asc("title")), place(spark, folder, "refreshed-ranks"))
+
+
 def catalog_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What changes for search when the edit feed is applied: the catalogs without and with it, compared."""
 
