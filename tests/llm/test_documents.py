@@ -71,6 +71,22 @@ def test_copies_around_a_shared_passage_are_linked(spark):
     assert [found[i] for i in range(300)] == [i - i % 2 for i in range(300)]
 
 
+def test_copies_changed_in_different_places_are_linked_by_their_original(spark):
+    rng = random.Random(21)
+    original = sentence(rng, 200).split()
+    copies = []
+    for i in range(250):
+        copy = list(original)
+        for k, at in enumerate(rng.sample(range(5, 195, 6), 4)):
+            copy[at] = f"zz{i}x{k}"
+        copies.append(" ".join(copy))
+    others = [sentence(rng, 6) for _ in range(5500)]  # so many that the copies' words are not common
+    texts = [*copies[:125], " ".join(original), *copies[125:], *others]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [found[i] for i in range(251)] == [0] * 251
+
+
 def test_different_texts_without_an_id_of_their_own_are_kept(spark):
     rng = random.Random(11)
     texts = [sentence(rng, 40) for _ in range(6)]
