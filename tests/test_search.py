@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from lexigraph.operators import search
 from lexigraph.operators.corpus import corpus_size
 from lexigraph.operators.search import SignatureSearch, query_term_hits, query_terms
 
@@ -132,3 +135,48 @@ def test_term_hits_and_weights_by_hand(spark, golden_build):
         ("programming", 1): pytest.approx((idf, 2 * idf / lengths[1])),
     }
     assert corpus_size(b.pages).first().n_docs == 5
+
+
+def test_slices_and_groups_give_the_answers_of_a_plain_search(spark, monkeypatch):
+    """Documents in several slices and queries in several groups, compared with a plain loop over made-up texts."""
+    monkeypatch.setattr(search, "SLICE_POSTINGS", 150)
+    monkeypatch.setattr(search, "GROUP_QUERIES", 10)
+    rng = random.Random(5)
+    texts = {i: [rng.choice("aaaabbbccdefgh") for _ in range(rng.randint(1, 9))] for i in range(70)}
+    ranks = {i: rng.choice([0.1, 0.2, 0.3]) for i in range(0, 70, 2)}
+    queries = {i: [rng.choice("aabbcdefgh") for _ in range(rng.randint(1, 4))] for i in range(50)}
+    df = {t: sum(t in words for words in texts.values()) for t in "abcdefgh"}
+    idf = {t: math.log10(70 / n) for t, n in df.items()}
+    postings = spark.createDataFrame(
+        [(t, i, words.count(t) / len(words), [0]) for i, words in texts.items() for t in set(words)],
+        "term string, doc_id long, tf double, offsets array<int>",
+    )
+    terms = spark.createDataFrame([(t, df[t], idf[t]) for t in df], "term string, df long, idf double")
+    asked = spark.createDataFrame([(i, " ".join(q)) for i, q in queries.items()], QUERY_SCHEMA)
+    s = SignatureSearch(asked, postings, terms, doc_ranks=spark.createDataFrame(list(ranks.items()), "doc_id long, rank double"))
+
+    scores = {}
+    for i, q in queries.items():
+        for d, words in texts.items():
+            if set(q) <= set(words):
+                pairs = [(q.count(t) * idf[t], words.count(t) / len(words) * idf[t]) for t in set(q)]
+                lengths = math.hypot(*(x for x, _ in pairs)) * math.hypot(*(y for _, y in pairs))
+                scores[i, d] = 0.7 * sum(x * y for x, y in pairs) / lengths + 0.3 * ranks.get(d, 0)
+    assert s._layout[0] > 1 and s._layout[1] > 1
+    assert {(r.query_id, r.doc_id): r.score for r in s.matches().collect()} == pytest.approx(scores)
+    matched = Counter(i for i, _ in scores)
+    assert {r.query_id: r.n_matches for r in s.query_status().collect()} == {i: matched[i] for i in queries}
+    best = {}
+    for (i, d), score in sorted(scores.items(), key=lambda x: (x[0][0], -round(x[1], 9), x[0][1])):
+        best.setdefault(i, []).append(d)
+    found = {}
+    for r in s.for_queries(s.top).orderBy("query_id", "position").collect():
+        found.setdefault(r.query_id, []).append(r.doc_id)
+    assert found == {i: docs[:10] for i, docs in best.items()}
+
+
+def test_matches_are_neither_shuffled_nor_joined(spark, golden_build):
+    s = _search(spark, golden_build, [(1, "cloud programming"), (2, "spark")])
+    for frame in (s.matches(), s.match_weights()):
+        after_matching = frame._jdf.queryExecution().executedPlan().toString().split("MapInArrow", 1)[0]
+        assert "Exchange" not in after_matching and "Join" not in after_matching
