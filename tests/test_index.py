@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lexigraph.functions.tokens import postings_batches
 from lexigraph.operators import index
 from lexigraph.sources.tables import read_documents
 
@@ -118,3 +121,13 @@ def test_postings_do_not_depend_on_partitioning(spark, sf001):
     one = sorted(tuple(r) for r in index.postings(docs.repartition(1)).collect())
     seven = sorted(tuple(r) for r in index.postings(docs.repartition(7, "doc_id")).collect())
     assert one == seven
+
+
+def test_memory_of_the_tokenizer_does_not_follow_the_batch():
+    texts = pa.array(["spark cloud programming " * 100] * 8000)  # 19 MB
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    tracemalloc.start()
+    n_postings = sum(postings.num_rows for postings in postings_batches(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_postings == 3 * len(texts) and peak < 100 << 20
