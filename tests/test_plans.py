@@ -60,6 +60,17 @@ def test_matches_of_one_term_are_not_stored(spark, golden_build):
     assert s._several_term_cosines.count() == 0 and s.top.count() == 3
 
 
+def test_search_sends_few_copies_of_its_postings(spark):
+    """With many postings to a query, more slices of documents keep the cores busy, not more groups of queries."""
+    postings = spark.range(60_000).selectExpr("'tea' AS term", "id AS doc_id", "1.0D AS tf", "array(0) AS offsets")
+    terms = spark.createDataFrame([("tea", 60_000, 0.5)], "term string, df long, idf double")
+    queries = spark.range(1, 601).selectExpr("id AS query_id", "trim(repeat('tea ', cast(id AS int))) AS query")
+    s = SignatureSearch(queries, postings, terms)
+    slices, groups = s._layout
+    assert groups == 1 and slices == 2
+    assert {r.n_matches for r in s.query_status().collect()} == {60_000}
+
+
 def test_build_plans_have_no_unpartitioned_window(spark, golden_build):
     from lexigraph.operators import graph, index
 
