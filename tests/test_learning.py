@@ -53,3 +53,10 @@ def test_blend_weights_are_normalised_and_not_worse(examples):
     row = learning.learn_blend_weights(examples).first()
     assert abs(row.w_text) + abs(row.w_rank) == pytest.approx(1.0)
     assert row.mrr_learned >= row.mrr_fixed - 0.01
+
+
+def test_examples_of_clicked_queries_are_all_labelled_ones(spark, sf01, examples):
+    clicked = jobs.click_examples_of(spark, sf01, clicked_only=True)
+    labelled = examples.filter("label IS NOT NULL")
+    assert clicked.count() == labelled.count() < examples.count()
+    assert clicked.exceptAll(labelled).isEmpty()
