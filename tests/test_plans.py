@@ -60,6 +60,15 @@ def test_matches_of_one_term_are_not_stored(spark, golden_build):
     assert s._several_term_cosines.count() == 0 and s.top.count() == 3
 
 
+def test_counting_matches_sends_neither_scores_nor_weights(spark, golden_build):
+    b = golden_build
+    queries = spark.createDataFrame([(1, "cloud programming")], "query_id long, query string")
+    s = SignatureSearch(queries, b.postings, b.terms, doc_ranks=b.doc_ranks)
+    assert s.query_status().first().n_matches == 2
+    assert not {"best", "probes"} & set(vars(s)), "the best matches were looked for, although only their number is wanted"
+    assert "qterms" not in s._dealt(s._known.select("sig_id", "sig")).columns
+
+
 def test_search_sends_few_copies_of_its_postings(spark):
     """With many postings to a query, more slices of documents keep the cores busy, not more groups of queries."""
     postings = spark.range(60_000).selectExpr("'tea' AS term", "id AS doc_id", "1.0D AS tf", "array(0) AS offsets")
