@@ -77,3 +77,20 @@ def test_edits_change_the_ranks(spark, tmp_path):
             break
     found = {r.title: round(r["rank"], 9) for r in jobs.rank_pages_after_edits(spark, str(tmp_path)).collect()}
     assert found == {p: round(rank, 9) for p, rank in ranks.items()}
+
+
+def test_click_ranks_need_only_the_clicked_queries(spark, tmp_path):
+    """Made-up pages and requests: the search for clicked queries gives the ranks that a search for all of them gives."""
+    pages = ["<page><title>Tea</title><text>tea pot [[Pot]]</text></page>", "<page><title>Pot</title><text>tea</text></page>"]
+    spark.createDataFrame([(i, "f", i, x) for i, x in enumerate(pages)], DUMP_SCHEMA).write.parquet(f"{tmp_path}/page_dump.parquet")
+    schema = "query_id long, session_id long, issued_at timestamp, received_at timestamp, client string, query string, clicked_title string"
+    rows = [(i, session, at, at, "web", query, clicked) for i, session, at, query, clicked in LOG]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/search_log.parquet")
+    folder = str(tmp_path)
+    ranks = sorted(tuple(r) for r in jobs.click_rank_evaluation(spark, folder).collect())
+    assert [r[:2] for r in ranks] == [(1, "Tea"), (2, "Pot"), (3, "Gone")] and ranks[0][2] in (1, 2)
+    assert {r.query for r in jobs.searcher(spark, folder, clicked_only=True).keyed.selectExpr("sig AS query").collect()} == {"tea", "pot tea"}
+    everything = jobs.searcher(spark, folder).search()
+    assert ranks == sorted(tuple(r) for r in logs.click_rank_evaluation(jobs.search_log_of(spark, folder), everything).collect())
+    days = {r.day.day: (r.n_queries, r.n_ok, r.n_clicked) for r in jobs.search_quality_daily(spark, folder).collect()}
+    assert days == {1: (5, 3, 3), 2: (2, 0, 0)}
